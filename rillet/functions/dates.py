@@ -32,7 +32,7 @@ def normalize_release_date(text, year_only: str = "pad") -> Column:
             padded = F.when(F.length(t) == 4, F.lit(None).cast("string")).otherwise(padded)
     else:
         raise ValueError("year_only must be 'pad', 'null' or 'error'")
-    parsed = F.try_to_date(padded, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(padded, "yyyy-MM-dd")
     bad = padded.isNotNull() & (parsed.isNull() | (F.length(padded) != 10))
     return F.when(bad, F.raise_error(F.concat(F.lit("invalid release date: "), t)).cast("date")).otherwise(parsed)
 
