@@ -1,0 +1,22 @@
+"""Reference SQL kept beside the jobs: one ``<query>.sql`` file per query.
+
+Each file states in plain SQL (DuckDB dialect, the input tables registered as
+views under their names) what the Spark job of the same name returns.  The
+tests run both and compare the rows.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str | None:
+    """The reference SQL of query ``name``, or None when it has none."""
+    path = resources.files("rillet.plans").joinpath(f"{name}.sql")
+    if not path.is_file():
+        return None
+    return path.read_text(encoding="utf-8")
+
+
+def names_with_reference_sql() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files("rillet.plans").iterdir() if p.name.endswith(".sql"))
