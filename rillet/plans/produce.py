@@ -131,9 +131,12 @@ class WalkedSongs:
     songs: DataFrame
 
 
-def walked_songs(pages: DataFrame) -> WalkedSongs:
-    """Available songs of each playlist's walk, flattened, with ``step`` and ``item_pos``."""
-    w = walk.walk_pages(pages)
+def walked_songs(pages: DataFrame, done: walk.Walk | None = None) -> WalkedSongs:
+    """Available songs of each playlist's walk, flattened, with ``step`` and ``item_pos``.
+
+    Pass ``done`` to reuse a walk of the same pages computed before.
+    """
+    w = done if done is not None else walk.walk_pages(pages)
     items = walk.walked_items(pages, w, dict(FLAT_SONG_PATHS, track_id="track.id"))
     songs = (items.where(is_available(F.col("track_id")))
              .select("playlist_id", "step", "page_no", "item_pos", *flat_song_columns()))
@@ -181,16 +184,16 @@ def new_songs(songs: DataFrame, known_keys: DataFrame) -> DataFrame:
     return songs.join(known_keys, songs.id == F.col("key"), "left_anti")
 
 
-def numbered_new_songs(pages: DataFrame, objects: DataFrame) -> DataFrame:
+def numbered_new_songs(pages: DataFrame, objects: DataFrame, done: walk.Walk | None = None) -> DataFrame:
     """New songs per playlist numbered 1..n in walk order, with their batch number."""
-    fresh = new_songs(walked_songs(pages).songs, landed_keys(objects))
+    fresh = new_songs(walked_songs(pages, done).songs, landed_keys(objects))
     numbered = batching.number_in_order(fresh)
     return numbered.withColumn("batch_no", batching.batch_number())
 
 
-def song_batches(pages: DataFrame, objects: DataFrame) -> DataFrame:
+def song_batches(pages: DataFrame, objects: DataFrame, done: walk.Walk | None = None) -> DataFrame:
     """``playlist_id, batch_no, n_songs, songs`` (array of song structs in order)."""
-    numbered = numbered_new_songs(pages, objects)
+    numbered = numbered_new_songs(pages, objects, done)
     return (batching.chunk_batches(numbered, song_struct())
             .select("playlist_id", "batch_no", F.col("size").alias("n_songs"), "songs"))
 

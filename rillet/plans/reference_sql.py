@@ -10,13 +10,18 @@ from __future__ import annotations
 from importlib import resources
 
 
+PACKAGES = ("rillet.plans", "rillet.streaming")
+
+
 def reference_sql(name: str) -> str | None:
     """The reference SQL of query ``name``, or None when it has none."""
-    path = resources.files("rillet.plans").joinpath(f"{name}.sql")
-    if not path.is_file():
-        return None
-    return path.read_text(encoding="utf-8")
+    for package in PACKAGES:
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text(encoding="utf-8")
+    return None
 
 
 def names_with_reference_sql() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files("rillet.plans").iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for package in PACKAGES for p in resources.files(package).iterdir()
+                  if p.name.endswith(".sql"))
