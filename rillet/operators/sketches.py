@@ -1,0 +1,96 @@
+"""Compact summaries: distinct counts, frequent items, quantiles and a Bloom filter of keys.
+
+Distinct counts, frequent items and quantiles use Spark's built-in sketch
+aggregates, which merge partial sketches across partitions.  The Bloom filter
+is built the same way: every key sets ``k`` bit positions (double hashing of
+two JVM-side hashes), the positions are OR-ed into 64-bit words by a
+partially aggregated ``groupBy``, and the words are shipped to executors as
+one broadcast whose size is fixed by the filter's parameters and checked
+before it is built.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+WORD_BITS = 64
+MAX_FILTER_BYTES = 64 << 20
+
+
+@dataclass(frozen=True)
+class BloomShape:
+    bits: int
+    hashes: int
+
+    @property
+    def words(self) -> int:
+        return (self.bits + WORD_BITS - 1) // WORD_BITS
+
+    @property
+    def size_bytes(self) -> int:
+        return self.words * 8
+
+
+def bloom_shape(expected_items: int, false_positive_rate: float) -> BloomShape:
+    """Optimal bit count and hash count for ``expected_items`` at the given false-positive rate."""
+    n = max(int(expected_items), 1)
+    bits = max(WORD_BITS, int(math.ceil(-n * math.log(false_positive_rate) / (math.log(2) ** 2))))
+    hashes = max(1, int(round(bits / n * math.log(2))))
+    return BloomShape(bits=bits, hashes=hashes)
+
+
+def bit_positions(key: Column, shape: BloomShape) -> Column:
+    """The ``k`` bit positions of a key, as ``array<bigint>`` (double hashing)."""
+    h1 = F.xxhash64(key)
+    h2 = F.hash(key).cast("bigint")
+    return F.transform(F.sequence(F.lit(0), F.lit(shape.hashes - 1)),
+                       lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(shape.bits)))
+
+
+def bloom_words(keys: DataFrame, key: str, shape: BloomShape) -> DataFrame:
+    """``word, bits``: the filter's set words, OR-reduced with partial aggregation."""
+    pos = keys.select(F.explode(bit_positions(F.col(key), shape)).alias("pos"))
+    return (pos.select(F.floor(F.col("pos") / WORD_BITS).alias("word"),
+                       F.expr(f"shiftleft(1L, CAST(pos % {WORD_BITS} AS INT))").alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")))
+
+
+def build_bloom(keys: DataFrame, key: str, false_positive_rate: float = 0.005,
+                max_bytes: int = MAX_FILTER_BYTES):
+    """A Bloom filter of the distinct values of ``keys[key]``, or None when it would exceed ``max_bytes``.
+
+    Returns ``(shape, words)`` with ``words`` a numpy ``uint64`` array.  The
+    key count is read first (one aggregate) so the size is known before any
+    word is collected.
+    """
+    n = keys.select(F.approx_count_distinct(key, 0.02)).first()[0] or 0
+    shape = bloom_shape(int(n * 1.1) + 1, false_positive_rate)
+    if shape.size_bytes > max_bytes:
+        return None
+    words = np.zeros(shape.words, dtype=np.uint64)
+    for row in bloom_words(keys, key, shape).toLocalIterator():
+        words[int(row["word"])] = np.uint64(row["bits"] & 0xFFFFFFFFFFFFFFFF)
+    return shape, words
+
+
+def might_contain(key: Column, shape: BloomShape, words_broadcast) -> Column:
+    """True when every bit of the key is set: no false negatives, a bounded share of false positives."""
+
+    @F.pandas_udf(T.BooleanType())
+    def probe(positions: pd.Series) -> pd.Series:
+        if len(positions) == 0:
+            return pd.Series([], dtype=bool)
+        table = words_broadcast.value
+        p = np.stack(positions.to_numpy()).astype(np.int64)
+        w = table[p // WORD_BITS]
+        bits = (w >> (p % WORD_BITS).astype(np.uint64)) & np.uint64(1)
+        return pd.Series(np.all(bits == 1, axis=1))
+
+    return probe(bit_positions(key, shape))
