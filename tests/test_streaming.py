@@ -85,3 +85,18 @@ def test_page_ingest_waits_for_missing_pages(spark, scratch):
     P.page_ingest_stream(spark, folder, store, f"{scratch}/run", max_files_per_trigger=1)
     out = {(r.playlist_id, r.batch_no): (r.n_songs, r.first_id) for r in P.emitted_batches(spark, f"{scratch}/run").collect()}
     assert out == {("q", 1): (1, "u"), ("p", 1): (10, "t0"), ("p", 2): (3, "t10")}
+
+
+def test_paced_stream_emits_one_batch_per_trigger_in_order_across_a_stop(spark, scratch):
+    from rillet.streaming import paced
+    batches = spark.createDataFrame([("b", 2, 3), ("a", 1, 10), ("b", 1, 10), ("c", 1, 1), ("a", 2, 4)],
+                                    "playlist_id string, batch_no int, n_songs int")
+    paced.paced_stream(spark, batches, f"{scratch}/paced", "0 seconds", stop_after=2)
+    first = paced.emitted(spark, f"{scratch}/paced").count()
+    assert 1 <= first < 5
+    paced.paced_stream(spark, batches, f"{scratch}/paced", "0 seconds")
+    out = paced.emitted(spark, f"{scratch}/paced").orderBy("emit_seq").collect()
+    assert [(r.emit_seq, r.playlist_id, r.batch_no) for r in out] == [
+        (1, "a", 1), (2, "a", 2), (3, "b", 1), (4, "b", 2), (5, "c", 1)]
+    per_trigger = spark.read.parquet(f"{scratch}/paced/emitted").groupBy("batch_id").count().collect()
+    assert all(r["count"] <= 1 for r in per_trigger)
