@@ -185,8 +185,11 @@ def new_songs(songs: DataFrame, known_keys: DataFrame) -> DataFrame:
 
 
 def numbered_new_songs(pages: DataFrame, objects: DataFrame, done: walk.Walk | None = None) -> DataFrame:
-    """New songs per playlist numbered 1..n in walk order, with their batch number."""
-    fresh = new_songs(walked_songs(pages, done).songs, landed_keys(objects))
+    """New songs per playlist numbered 1..n in walk order, with their batch number.
+
+    The new songs are checkpointed once: numbering reads them three times.
+    """
+    fresh = new_songs(walked_songs(pages, done).songs, landed_keys(objects)).checkpoint(eager=True)
     numbered = batching.number_in_order(fresh)
     return numbered.withColumn("batch_no", batching.batch_number())
 
@@ -246,7 +249,7 @@ def produce(spark: SparkSession, pages: DataFrame, objects: DataFrame, topic_pat
     checkpointed once, then written and returned.
     """
     walked = walked_songs(pages)
-    fresh = new_songs(walked.songs, landed_keys(objects))
+    fresh = new_songs(walked.songs, landed_keys(objects)).checkpoint(eager=True)
     numbered = batching.number_in_order(fresh).withColumn("batch_no", batching.batch_number())
     batches = (batching.chunk_batches(numbered, song_struct())
                .select("playlist_id", "batch_no", F.col("size").alias("n_songs"), "songs")

@@ -100,3 +100,28 @@ def test_paced_stream_emits_one_batch_per_trigger_in_order_across_a_stop(spark,
         (1, "a", 1), (2, "a", 2), (3, "b", 1), (4, "b", 2), (5, "c", 1)]
     per_trigger = spark.read.parquet(f"{scratch}/paced/emitted").groupBy("batch_id").count().collect()
     assert all(r["count"] <= 1 for r in per_trigger)
+
+
+def test_bucketed_key_index_finds_only_earlier_keys(spark, scratch):
+    from rillet.streaming.keyindex import KeyIndex
+    store = objects_df(spark, [(f"landing/songs/s{i}.json", song(f"s{i}")) for i in range(20)])
+    index = KeyIndex(f"{scratch}/index", buckets=4)
+    index.build(store)
+    probe = spark.createDataFrame([("s1",), ("s7",), ("new1",), ("new2",)], "key string")
+    assert sorted(r.key for r in index.known(spark, probe, 0).collect()) == ["s1", "s7"]
+    index.add(spark.createDataFrame([("new1",)], "key string"), 0)
+    assert sorted(r.key for r in index.known(spark, probe, 0).collect()) == ["s1", "s7"]
+    assert sorted(r.key for r in index.known(spark, probe, 1).collect()) == ["new1", "s1", "s7"]
+    index.add(spark.createDataFrame([("new1",)], "key string"), 0)
+    assert index.known(spark, probe, 1).count() == 3
+
+
+def test_landing_with_several_buckets_matches_one_bucket(spark, scratch):
+    topic = f"{scratch}/topic"
+    store = objects_df(spark, [("landing/songs/old.json", song("old"))])
+    write_topic_file(spark, topic, [(0, 0, [song(f"k{i}") for i in range(8)] + [song("old")])])
+    write_topic_file(spark, topic, [(1, 0, [song(f"k{i}") for i in range(4, 12)])])
+    for buckets, root in ((1, f"{scratch}/one"), (5, f"{scratch}/five")):
+        handler = L.LandingBatch(store, f"{root}/store", buckets=buckets)
+        L.run_until_drained(L.topic.read_topic_stream(spark, topic, 1), handler, f"{root}/checkpoint")
+    assert landed_keys(spark, f"{scratch}/one") == landed_keys(spark, f"{scratch}/five") == sorted(f"k{i}" for i in range(12))
