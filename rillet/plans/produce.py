@@ -274,3 +274,39 @@ def produce_song_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.batches.select("playlist_id", "batch_no", F.col("n_songs").cast("int"),
                                  to_json_text("songs").alias("songs"))
 
+
+
+# ---------------------------------------------------------------- catalogue reports
+
+def artist_song_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per artist id of available tracks: names seen, distinct songs and playlists, and credits.
+
+    One artist can be credited on a large share of all items; every count is
+    partially aggregated (distinct counts first per ``(artist, value)``), so
+    no task gathers that artist's items.
+    """
+    items = available_items(tables.read_pages(spark, base_dir),
+                            {"track_id": "track.id", "artist_ids": "track.artists.id",
+                             "artist_names": "track.artists.name"})
+    credits = (items.select("playlist_id", "track_id",
+                            F.explode(F.arrays_zip(F.col("artist_ids").alias("artist_id"),
+                                                   F.col("artist_names").alias("name"))).alias("a"))
+               .select("playlist_id", "track_id", "a.artist_id", "a.name")
+               .where(F.col("artist_id").isNotNull()))
+    return (credits.groupBy("artist_id")
+            .agg(F.array_sort(F.collect_set("name")).alias("names"),
+                 F.count_distinct("track_id").alias("songs"),
+                 F.count_distinct("playlist_id").alias("playlists"),
+                 F.count("*").alias("credits"))
+            .select("artist_id", "names", F.col("songs").cast("bigint"), F.col("playlists").cast("bigint"),
+                    F.col("credits").cast("bigint")))
+
+
+def items_added_after_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items whose ``added_at`` lies after the fetch of their page: clock skew in the feed."""
+    items = page_items(tables.read_pages(spark, base_dir))
+    ahead = F.floor((F.unix_micros(F.col("added_at").cast("timestamp"))
+                     - F.unix_micros(F.col("fetched_at").cast("timestamp"))) / 1_000_000)
+    return (items.where(F.col("added_at") > F.col("fetched_at"))
+            .select("playlist_id", "page_no", F.col("item_pos").cast("int"), "track_id", "added_at", "fetched_at",
+                    ahead.cast("bigint").alias("ahead_seconds")))
