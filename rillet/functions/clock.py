@@ -16,8 +16,8 @@ def as_timestamp(now) -> dt.datetime:
 
 
 def now_literal(now) -> Column:
-    """The run's clock as a TIMESTAMP_NTZ literal."""
-    return F.lit(as_timestamp(now)).cast("timestamp_ntz")
+    """The run's clock as a TIMESTAMP_NTZ literal, built from text so no time zone is applied."""
+    return F.lit(as_timestamp(now).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def run_clock() -> dt.datetime:

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+
 from rillet.functions import (field_absent, field_is_fraction, field_is_json_string, field_json_null,
-                              key_from_path, key_from_uri, object_location, playlist_first_url, record_array,
-                              variant_json)
+                              key_from_path, key_from_uri, now_literal, object_location, playlist_first_url,
+                              record_array, variant_json)
 from rillet.operators import records as R
 from rillet.session import scratch_path
 from rillet.sources import landing, tables, topic
@@ -131,7 +132,7 @@ def commit_offsets(messages: DataFrame, commit_path: str, group: str, topic_name
     when = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     (messages.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
      .select(F.lit(group).alias("group_id"), F.lit(topic_name).alias("topic"), "partition", "committed_offset",
-             F.lit(when).cast("timestamp_ntz").alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
+             now_literal(when).alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
      .write.mode("append").parquet(commit_path))
 
 
@@ -232,12 +233,9 @@ def late_messages(spark: SparkSession, base_dir: str, tolerance_seconds: int = 6
     inside = F.max("timestamp").over(Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(before, -1))
     running = (msgs.withColumn("_in", inside).join(carried, ["partition", "_block"])
                .withColumn("running_max", F.greatest("_in", "_prev")))
-    lateness = F.floor((F.unix_micros(F.col("running_max").cast("timestamp"))
-                        - F.unix_micros(F.col("timestamp").cast("timestamp"))) / 1_000_000)
-    return (running.where(F.col("running_max").isNotNull())
-            .withColumn("lateness_seconds", lateness.cast("bigint"))
-            .where((F.unix_micros(F.col("running_max").cast("timestamp"))
-                    - F.unix_micros(F.col("timestamp").cast("timestamp"))) > tolerance_seconds * 1_000_000)
+    behind = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("running_max"))
+    return (running.where(F.col("running_max").isNotNull() & (behind > tolerance_seconds * 1_000_000))
+            .withColumn("lateness_seconds", F.floor(behind / 1_000_000).cast("bigint"))
             .select("partition", "offset", "timestamp", "lateness_seconds"))
 
 

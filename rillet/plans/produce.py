@@ -305,8 +305,7 @@ def artist_song_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def items_added_after_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items whose ``added_at`` lies after the fetch of their page: clock skew in the feed."""
     items = page_items(tables.read_pages(spark, base_dir))
-    ahead = F.floor((F.unix_micros(F.col("added_at").cast("timestamp"))
-                     - F.unix_micros(F.col("fetched_at").cast("timestamp"))) / 1_000_000)
+    ahead = F.floor(F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("added_at")) / 1_000_000)
     return (items.where(F.col("added_at") > F.col("fetched_at"))
             .select("playlist_id", "page_no", F.col("item_pos").cast("int"), "track_id", "added_at", "fetched_at",
                     ahead.cast("bigint").alias("ahead_seconds")))

@@ -16,7 +16,8 @@ import urllib.parse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions import key_from_path, object_location
+
+from rillet.functions import key_from_path, now_literal, object_location
 from rillet.sources.tables import LANDED_OBJECT_SCHEMA
 
 
@@ -99,7 +100,7 @@ def store_rows(records: DataFrame, landed_at: dt.datetime | None = None) -> Data
         object_location(F.col("key")).alias("path"),
         F.col("record").alias("body"),
         F.octet_length(F.col("record")).cast("bigint").alias("size"),
-        F.lit(when).cast("timestamp_ntz").alias("last_modified"))
+        now_literal(when).alias("last_modified"))
 
 
 def append_store_rows(records: DataFrame, path: str, landed_at: dt.datetime | None = None) -> None:
