@@ -91,12 +91,14 @@ def test_json_round_trip_keeps_nulls_quotes_and_unicode(spark):
 
 
 def test_truncated_json_fails(spark):
+    # Deliberately truncated JSON, made up for the test.
     df = spark.createDataFrame([(bytearray(b'[{"id": "a"'),)], "b binary")
     with pytest.raises(Exception):
         df.select(F.size(RF.record_array("b"))).collect()
 
 
 def test_invalid_utf8_fails(spark):
+    # Deliberately invalid UTF-8 bytes, made up for the test.
     df = spark.createDataFrame([(bytearray(b'["\xff"]'),)], "b binary")
     with pytest.raises(Exception):
         df.select(F.size(RF.record_array("b"))).collect()
