@@ -10,6 +10,7 @@ from rillet.session import scratch_path
 from rillet.sources import tables, topic
 from rillet.streaming import landing as L
 from rillet.streaming.common import read_batches, run_until_drained, write_batch
+from rillet.streaming.keyindex import KeyIndex
 
 SONG_GROUP = "songs-lander"
 SONG_TOPIC = "songs-feed"
@@ -72,29 +73,38 @@ def drain_topic_backlog(spark: SparkSession, base_dir: str, group: str = SONG_GR
 
 
 class FirstSeenBatch:
-    """``foreachBatch`` handler appending the changed rows of the first-seen aggregation."""
+    """``foreachBatch`` handler appending changed first-seen rows, minus keys the store held.
 
-    def __init__(self, root: str):
-        self.root = root
+    The store's keys are looked up in a key index partitioned by hash bucket,
+    so a micro-batch reads only the buckets its keys fall in.
+    """
+
+    def __init__(self, root: str, index: KeyIndex):
+        self.root, self.index = root, index
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        write_batch(updates.withColumn("epoch", F.lit(batch_id)), self.root, batch_id)
+        updates = updates.persist()
+        stored = self.index.known(updates.sparkSession, updates.select("key"), 0)
+        fresh = updates.join(stored, "key", "left_anti")
+        write_batch(fresh.withColumn("epoch", F.lit(batch_id)), self.root, batch_id)
+        updates.unpersist()
 
 
 def first_seen_stream(spark: SparkSession, topic_path: str, store: DataFrame, work_root: str) -> None:
     """Track, per key never landed, its first arrival and how many records carried it.
 
-    A stream-static anti-join removes keys the landing store held before the
-    stream started; a stateful aggregation keeps, per key, the smallest
-    ``(partition, offset, pos)`` and the record count.  Its state lives in
-    the checkpoint and never expires, so a key stays seen across restarts.
-    Updated keys are appended per micro-batch; the latest row per key wins.
+    A stateful aggregation keeps, per usable key, the smallest ``(partition,
+    offset, pos)`` and the record count; its state lives in the checkpoint and
+    never expires, so a key stays seen across restarts.  Each micro-batch's
+    changed keys are appended, minus keys the landing store held before the
+    stream started; the latest row per key wins.
     """
+    index = KeyIndex(f"{work_root}/store_keys")
+    index.build(store)
     recs = R.with_keys(R.unbatch(topic.read_topic_stream(spark, topic_path))).where(F.col("key") != "")
-    fresh = recs.join(R.landed_keys(store), "key", "left_anti")
-    agg = fresh.groupBy("key").agg(F.min(F.struct("partition", "offset", "pos")).alias("first"),
-                                   F.count("*").alias("records"))
-    run_until_drained(agg, FirstSeenBatch(f"{work_root}/updates"), f"{work_root}/checkpoint",
+    agg = recs.groupBy("key").agg(F.min(F.struct("partition", "offset", "pos")).alias("first"),
+                                  F.count("*").alias("records"))
+    run_until_drained(agg, FirstSeenBatch(f"{work_root}/updates", index), f"{work_root}/checkpoint",
                       output_mode="update")
 
 
