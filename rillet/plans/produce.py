@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions import to_json_bytes, to_json_text
 from rillet.operators import batching, walk
-from rillet.operators.pages import (FLAT_SONG_PATHS, distinct_ok_replies, explode_items, flat_song_columns,
-                                    is_available, song_struct)
+from rillet.operators.pages import (FLAT_SONG_PATHS, distinct_ok_replies, explode_items, filter_available,
+                                    flat_song_columns, is_available, song_struct)
 from rillet.operators.records import landed_keys
 from rillet.session import scratch_path
 from rillet.sources import tables, topic
@@ -36,7 +36,7 @@ def available_items(pages: DataFrame, fields: dict[str, str] | None = None) -> D
     """Items of distinct status-200 replies whose track exists with a non-empty id."""
     fields = fields or {"track_id": "track.id"}
     replies = distinct_ok_replies(pages, fields)
-    return explode_items(replies, ["playlist_id", "page_no"]).where(is_available(F.col("track_id")))
+    return filter_available(explode_items(replies, ["playlist_id", "page_no"]))
 
 
 def explode_page_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rillet.plans.produce import song_batches
 from rillet.session import scratch_path
 from rillet.sources import tables
 from rillet.sources.tables import PAGE_SCHEMA
-from rillet.sources.topic import _stream_path
+from rillet.sources.topic import stream_path
 from rillet.streaming.common import read_batches, run_until_drained, write_batch
 
 EMITTED_SCHEMA = "playlist_id string, batch_id bigint"
@@ -62,7 +62,7 @@ def page_ingest_stream(spark: SparkSession, pages_path: str, objects: DataFrame,
     reader = spark.readStream.schema(PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    run_until_drained(reader.parquet(_stream_path(pages_path)), PageIngestBatch(objects, work_root),
+    run_until_drained(reader.parquet(stream_path(pages_path)), PageIngestBatch(objects, work_root),
                       f"{work_root}/checkpoint")
 
 
