@@ -1,5 +1,7 @@
 """Physical plans: pruned scans, no cartesian products, no row-at-a-time Python in the jobs."""
 
+import json
+
 from registry import job
 
 PLAIN_JOBS = ["available_tracks", "flatten_tracks", "unlanded_songs", "first_arrival_per_key", "staged_song_rows",
@@ -37,3 +39,20 @@ def test_scan_reads_only_needed_leaves(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_of(job("failed_page_report")(spark, sf001))
     assert "PushedFilters: [IsNotNull(status), Not(EqualTo(status,200))]" in plan or "Not(EqualTo(status,200))" in plan
+
+
+def window_partition_specs(df):
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    return [node.get("partitionSpec") for node in nodes if node.get("class", "").endswith(".WindowExec")]
+
+
+def test_windows_are_partitioned(spark, sf001):
+    for name in ["number_song_batches", "late_messages", "first_arrival_per_key", "staged_song_rows",
+                 "walk_playlist_pages", "merge_change_counts"]:
+        specs = window_partition_specs(job(name)(spark, sf001))
+        assert all(spec for spec in specs), name
+
+
+def test_the_window_check_sees_a_global_window(spark, sf001):
+    specs = window_partition_specs(job("top_playlisted_tracks")(spark, sf001))
+    assert specs and not all(specs)
