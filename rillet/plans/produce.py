@@ -98,20 +98,9 @@ def top_playlisted_tracks(spark: SparkSession, base_dir: str, top: int = 100) ->
 
 def walk_playlist_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The replies each playlist's walk reaches: step, page number, status and item count."""
-    pages = tables.read_pages(spark, base_dir)
-    w = walk.walk_pages(pages)
-    sizes = _reply_sizes(pages)
-    return (w.pages.join(sizes, ["playlist_id", "url", "fetched_at", "status", "page_no"], "left")
-            .select("playlist_id", F.col("step").cast("int"), "page_no", "status",
-                    F.coalesce("n_items", F.lit(0)).cast("int").alias("n_items")))
-
-
-def _reply_sizes(pages: DataFrame) -> DataFrame:
-    """Item count of every logged reply (0 for a NULL array), read from one item leaf."""
-    n = F.size(F.col("items.added_at"))
-    return (pages.select("playlist_id", "url", "fetched_at", "status", "page_no",
-                         F.when(n.isNull() | (n < 0), F.lit(0)).otherwise(n).alias("n_items"))
-            .groupBy("playlist_id", "url", "fetched_at", "status", "page_no").agg(F.max("n_items").alias("n_items")))
+    w = walk.walk_pages(tables.read_pages(spark, base_dir), with_sizes=True)
+    return w.pages.select("playlist_id", F.col("step").cast("int"), "page_no", "status",
+                          F.col("n_items").cast("int"))
 
 
 def failed_page_report(spark: SparkSession, base_dir: str) -> DataFrame:
