@@ -227,13 +227,15 @@ def load_songs(spark: SparkSession, objects: DataFrame | None, table: str, snaps
                recent_seconds: int = RECENT_SECONDS) -> LoadResult:
     """Stage ``objects``, merge them into catalog table ``table`` and publish a new snapshot.
 
-    ``now`` is the run's clock (read once when omitted).  Pass ``staged`` to
+    The table is created (empty, under ``snapshot_root``) when the catalog
+    lacks it.  ``now`` is the run's clock (read once when omitted).  Pass ``staged`` to
     reuse a staging table already checkpointed.  Staging errors and ambiguous
     merges raise before anything is written; a failed write leaves the table
     on its previous snapshot.  The counts are observed during the write, so
     the merged rows are computed once.
     """
     now = as_timestamp(now) if now is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    song_table.ensure_song_table(spark, table, f"{snapshot_root.rstrip('/')}/initial")
     if staged is None:
         staged = S.stage(objects, year_only).checkpoint(eager=True)
     target = spark.table(table)

@@ -121,3 +121,11 @@ def test_ensure_creates_only_when_absent(spark, scratch):
     again = song_table.ensure_song_table(spark, name, f"{scratch}/elsewhere")
     rows = again.collect()
     assert len(rows) == 1 and rows[0].updated_at is not None
+
+
+def test_load_creates_a_missing_table(spark, scratch):
+    name = "absent_" + scratch.rsplit("-", 1)[-1]
+    objects = objects_df(spark, [("p1", song("a")), ("p2", dict(song("b"), uri=None))])
+    r = load_songs(spark, objects, name, f"{scratch}/snapshots", NOW)
+    assert (r.inserted, r.changed, r.rows_after) == (2, 0, 2)
+    assert sorted(str(x.uri) for x in spark.table(name).collect()) == ["None", "c:track:a"]
