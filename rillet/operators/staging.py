@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import (field_absent, field_flag, field_json_null, field_text, field_text_list,
-                              field_whole_number, lists_as_json_text, normalize_release_date, parse_json_text)
+                              field_whole_number, lists_as_flat_text, lists_as_json_text, normalize_release_date,
+                              parse_json_text)
 
 TEXT_FIELDS = ["name", "album", "album_id", "external_url", "release_date", "uri"]
 NUMBER_FIELDS = ["duration_ms", "track_number", "disc_number", "popularity"]
@@ -64,17 +65,24 @@ def duplicate_groups(named: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("members"), F.sort_array(F.collect_list(pair)).alias("pairs")))
 
 
-def staged_rows(groups: DataFrame, year_only: str = "pad") -> DataFrame:
-    """The staging table: thirteen columns with artist texts and normalised dates."""
+def staged_rows(groups: DataFrame, year_only: str = "pad", style: str = "json") -> DataFrame:
+    """The staging table: thirteen columns with artist texts and normalised dates.
+
+    ``style="json"`` stores each member's list as compact JSON joined by
+    ``', '``; ``style="flat"`` joins every name of every member instead.
+    """
+    if style not in ("json", "flat"):
+        raise ValueError("style must be 'json' or 'flat'")
+    render = lists_as_json_text if style == "json" else lists_as_flat_text
     return groups.select(
         "name",
-        lists_as_json_text(F.transform("pairs", lambda p: p["artists"])).alias("artists"),
+        render(F.transform("pairs", lambda p: p["artists"])).alias("artists"),
         "album", "album_id", "duration_ms", "external_url",
-        lists_as_json_text(F.transform("pairs", lambda p: p["artist_ids"])).alias("artist_ids"),
+        render(F.transform("pairs", lambda p: p["artist_ids"])).alias("artist_ids"),
         normalize_release_date("release_date", year_only).alias("release_date"),
         "track_number", "disc_number", "explicit", "popularity", "uri")
 
 
-def stage(objects: DataFrame, year_only: str = "pad") -> DataFrame:
+def stage(objects: DataFrame, year_only: str = "pad", style: str = "json") -> DataFrame:
     """Landed objects to staging rows: parse, type, drop unnamed, group, render."""
-    return staged_rows(duplicate_groups(named_records(typed_fields(object_records(objects)))), year_only)
+    return staged_rows(duplicate_groups(named_records(typed_fields(object_records(objects)))), year_only, style)

@@ -224,7 +224,7 @@ class LoadResult:
 
 def load_songs(spark: SparkSession, objects: DataFrame | None, table: str, snapshot_root: str, now=None,
                staged: DataFrame | None = None, null_safe: bool = False, year_only: str = "pad",
-               recent_seconds: int = RECENT_SECONDS) -> LoadResult:
+               style: str = "json", recent_seconds: int = RECENT_SECONDS) -> LoadResult:
     """Stage ``objects``, merge them into catalog table ``table`` and publish a new snapshot.
 
     The table is created (empty, under ``snapshot_root``) when the catalog
@@ -237,7 +237,7 @@ def load_songs(spark: SparkSession, objects: DataFrame | None, table: str, snaps
     now = as_timestamp(now) if now is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     song_table.ensure_song_table(spark, table, f"{snapshot_root.rstrip('/')}/initial")
     if staged is None:
-        staged = S.stage(objects, year_only).checkpoint(eager=True)
+        staged = S.stage(objects, year_only, style).checkpoint(eager=True)
     target = spark.table(table)
     _check_unambiguous(target, staged)
     merged = M.merge_songs(target, staged, now, null_safe)

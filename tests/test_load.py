@@ -43,6 +43,12 @@ def test_identical_members_collect_both_lists(spark):
     assert staged[0].artists == '["A","B"], ["A","B"]'
 
 
+def test_flat_style_joins_every_name(spark):
+    objects = objects_df(spark, [("p1", song("a", artists=["A", "B"])), ("p2", song("a", artists=["A", "B"]))])
+    row = S.stage(objects, style="flat").first()
+    assert row.artists == "A, B, A, B"
+
+
 def test_raw_date_text_keeps_groups_apart(spark):
     staged = staged_of(spark, [song("a", release_date="2020-03"), song("a", release_date="2020-03-01")]).collect()
     assert sorted(r.release_date for r in staged) == [dt.date(2020, 3, 1), dt.date(2020, 3, 1)]
