@@ -62,7 +62,7 @@ def bloom_words(keys: DataFrame, key: str, shape: BloomShape) -> DataFrame:
             .groupBy("word").agg(F.bit_or("bit").alias("bits")))
 
 
-def build_bloom(keys: DataFrame, key: str, false_positive_rate: float = 0.005,
+def build_bloom(keys: DataFrame, key: str, false_positive_rate: float = 0.001,
                 max_bytes: int = MAX_FILTER_BYTES):
     """A Bloom filter of the distinct values of ``keys[key]``, or None when it would exceed ``max_bytes``.
 

@@ -77,12 +77,14 @@ def approx_top_tracks(spark: SparkSession, base_dir: str, share: float = 0.01, t
             .select(F.col("t.item").alias("id"), F.col("t.count").cast("bigint").alias("items")))
 
 
-def approx_unlanded_songs(spark: SparkSession, base_dir: str, false_positive_rate: float = 0.005) -> DataFrame:
+def approx_unlanded_songs(spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001) -> DataFrame:
     """Available songs whose id a Bloom filter of landed keys rules out.
 
     Landed keys are never kept; a small share of new songs (whole ids) is
-    dropped by false positives.  When the filter would exceed its size bound
-    the exact anti-join is used instead.
+    dropped by false positives.  The rate is per distinct id, and one id can
+    carry many items, so it is kept well below the share of rows that may be
+    lost.  When the filter would exceed its size bound the exact anti-join is
+    used instead.
     """
     items = available_items(tables.read_pages(spark, base_dir))
     keys = tables.read_landed_objects(spark, base_dir).select(key_from_path("path").alias("key"))
