@@ -70,3 +70,20 @@ def test_encoded_batches_decode_to_the_songs(spark):
     back = enc.select(F.from_json(F.decode("value", "UTF-8"), "array<struct<id:string,name:string,artists:array<string>>>")
                       .alias("s")).first()["s"]
     assert [tuple(s) for s in back] == [("a", None, ["x", None])]
+
+
+def test_known_ids_are_dropped_and_repeats_kept(spark):
+    from rillet.plans.produce import new_songs
+    songs = spark.createDataFrame([("a",), ("a",), ("b",)], "id string")
+    known = spark.createDataFrame([("b",)], "key string")
+    assert sorted(r.id for r in new_songs(songs, known).collect()) == ["a", "a"]
+
+
+def test_unavailable_items_give_no_rows(spark):
+    from builders import page, pages_df, track
+
+    from rillet.plans.produce import available_items
+    rows = [page("p", 0, tracks=[]),
+            page("q", 0, tracks=[None, track(None, name="local file"), track(""), track(" "), track("ok")])]
+    got = sorted((r.playlist_id, r.item_pos, r.track_id) for r in available_items(pages_df(spark, rows)).collect())
+    assert got == [("q", 3, " "), ("q", 4, "ok")]
