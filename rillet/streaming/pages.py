@@ -1,8 +1,9 @@
 """Ingesting logged page replies as a stream.
 
 Replies arrive in any order.  Each micro-batch stores its rows (the pending
-chains), then walks again only the playlists it touched that were not
-emitted yet.  A playlist whose walk ends with a NULL ``next`` or a failed
+chains, partitioned by a hash bucket of the playlist), then walks again only
+the playlists it touched that were not emitted yet, reading back only their
+buckets.  A playlist whose walk ends with a NULL ``next`` or a failed
 reply is emitted once: its new songs, numbered and packed ten to a batch as
 the produce job does.  A walk waiting for a missing address emits nothing
 until a later micro-batch brings the reply.
@@ -21,26 +22,36 @@ from rillet.sources import tables
 from rillet.sources.tables import PAGE_SCHEMA
 from rillet.sources.topic import stream_path
 from rillet.streaming.common import read_batches, run_until_drained, write_batch
+from rillet.streaming.keyindex import bucket_of
 
 EMITTED_SCHEMA = "playlist_id string, batch_id bigint"
 PAGE_COLUMNS = [f.name for f in PAGE_SCHEMA.fields]
-STORED_PAGE_SCHEMA = T.StructType(PAGE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+STORED_PAGE_SCHEMA = T.StructType(PAGE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType()),
+                                                        T.StructField("batch_id", T.LongType())])
 
 
 class PageIngestBatch:
-    """``foreachBatch`` handler keeping pending chains and emitting finished playlists."""
+    """``foreachBatch`` handler keeping pending chains and emitting finished playlists.
 
-    def __init__(self, objects: DataFrame, work_root: str):
+    Received replies are stored under ``bucket=<hash of playlist_id>/batch_id=<n>``;
+    a micro-batch reads back only the buckets of the playlists it touched.
+    The bucket count must stay the same for the life of a checkpoint.
+    """
+
+    def __init__(self, objects: DataFrame, work_root: str, buckets: int = 64):
         self.objects = objects
+        self.buckets = buckets
         self.pages_root = f"{work_root}/pages"
         self.emitted_root = f"{work_root}/emitted"
         self.out_root = f"{work_root}/batches"
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         spark = pages.sparkSession
-        write_batch(pages, self.pages_root, batch_id)
-        stored = spark.read.schema(STORED_PAGE_SCHEMA).parquet(self.pages_root)
-        stored = stored.where(F.col("batch_id") <= batch_id).select(*PAGE_COLUMNS)
+        pages = pages.withColumn("bucket", bucket_of("playlist_id", self.buckets)).persist()
+        _write_bucketed(pages, self.pages_root, batch_id)
+        wanted = [r[0] for r in pages.select("bucket").distinct().collect()]
+        stored = (spark.read.schema(STORED_PAGE_SCHEMA).parquet(self.pages_root)
+                  .where(F.col("bucket").isin(wanted) & (F.col("batch_id") <= batch_id)).select(*PAGE_COLUMNS))
         touched = pages.select("playlist_id").distinct()
         emitted = read_batches(spark, self.emitted_root, EMITTED_SCHEMA, before=batch_id).select("playlist_id")
         candidates = (stored.join(touched, "playlist_id", "left_semi")
@@ -54,6 +65,19 @@ class PageIngestBatch:
                              F.col("songs")[0]["id"].alias("first_id"))
         write_batch(out, self.out_root, batch_id)
         write_batch(done, self.emitted_root, batch_id)
+        pages.unpersist()
+
+
+def _write_bucketed(pages: DataFrame, root: str, batch_id: int) -> None:
+    """Replace this micro-batch's replies under ``bucket=b/batch_id=n`` (an earlier attempt included)."""
+    spark = pages.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (pages.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket", "batch_id").parquet(root))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def page_ingest_stream(spark: SparkSession, pages_path: str, objects: DataFrame, work_root: str,
