@@ -64,3 +64,31 @@ def test_decoding_keeps_escaped_and_raw_text_equal(spark):
     msgs = messages_df(spark, [(0, 0, raw), (0, 1, escaped)])
     got = R.with_keys(R.unbatch(msgs)).select("key", F.variant_get("record", "$.name", "string").alias("n")).collect()
     assert {(r.key, r.n) for r in got} == {("é", "été")}
+
+
+song_row = st.tuples(st.sampled_from(["A", "B", ""]), st.integers(0, 3) | st.none(), st.sampled_from(["x", "y"]) | st.none())
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.dictionaries(st.integers(0, 12), song_row, max_size=10), st.dictionaries(st.integers(0, 12), song_row, max_size=10))
+def test_merging_twice_equals_merging_once(spark, target_rows, staged_rows):
+    import datetime as dt
+
+    from rillet.operators import merge as M
+    from rillet.sources.tables import SONG_DATA_COLUMNS
+
+    def frame(rows, with_stamp):
+        data = [(name, '["a"]', album, "al", 1000, "u", '["i"]', dt.date(2020, 1, 1), 1, 1, False, pop, f"u{k}")
+                + ((dt.datetime(2024, 1, 1),) if with_stamp else ()) for k, (name, pop, album) in rows.items()]
+        schema = ", ".join(f"{c} {t}" for c, t in zip(
+            SONG_DATA_COLUMNS, ["string", "string", "string", "string", "bigint", "string", "string", "date",
+                                "bigint", "bigint", "boolean", "bigint", "string"]))
+        return spark.createDataFrame(data, schema + (", updated_at timestamp_ntz" if with_stamp else ""))
+
+    columns = SONG_DATA_COLUMNS + ["updated_at"]
+    staged = frame(staged_rows, False)
+    once = M.merge_songs(frame(target_rows, True), staged, dt.datetime(2024, 6, 1)).select(*columns)
+    once_rows = once.collect()
+    twice = M.merge_songs(spark.createDataFrame(once_rows, once.schema), staged, dt.datetime(2024, 6, 2))
+    assert sorted(map(repr, twice.select(*columns).collect())) == sorted(map(repr, once_rows))
+    assert twice.where("outcome IN ('inserted', 'updated')").count() == 0
