@@ -21,6 +21,7 @@ from rillet.functions import (field_absent, field_is_fraction, field_is_json_str
                               key_from_path, key_from_uri, now_literal, object_location, playlist_first_url,
                               record_array, variant_json)
 from rillet.operators import records as R
+from rillet.operators.pages import SONG_FIELDS
 from rillet.session import scratch_path
 from rillet.sources import landing, tables, topic
 
@@ -239,9 +240,6 @@ def late_messages(spark: SparkSession, base_dir: str, tolerance_seconds: int = 6
             .select("partition", "offset", "timestamp", "lateness_seconds"))
 
 
-# Song fields a producer sends; any other field of a record is an extra.
-SONG_RECORD_FIELDS = ["id", "name", "artists", "album", "album_id", "duration_ms", "external_url", "artist_ids",
-                      "release_date", "track_number", "disc_number", "explicit", "popularity", "uri"]
 NUMBER_FIELDS = ["duration_ms", "track_number", "disc_number", "popularity"]
 DEFECT_KINDS = ["uri_absent", "uri_null", "key_empty", "uri_no_colon", "name_absent", "name_null",
                 "number_as_text", "number_fraction", "extra_fields"]
@@ -262,7 +260,7 @@ def record_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         "name_null": field_json_null("record", "name"),
         "number_as_text": _any([field_is_json_string("record", f) for f in NUMBER_FIELDS]),
         "number_fraction": _any([field_is_fraction("record", f) for f in NUMBER_FIELDS]),
-        "extra_fields": F.coalesce(F.size(F.array_except(fields, F.array(*[F.lit(f) for f in SONG_RECORD_FIELDS]))) > 0,
+        "extra_fields": F.coalesce(F.size(F.array_except(fields, F.array(*[F.lit(f) for f in SONG_FIELDS]))) > 0,
                                    F.lit(False)),
     }
     counts = recs.agg(*[F.count_if(flags[k]).alias(k) for k in DEFECT_KINDS])
