@@ -57,12 +57,18 @@ def duplicate_groups(named: DataFrame) -> DataFrame:
     Each group keeps ``members`` and ``pairs``: its members' ``(artists,
     artist_ids)`` lists, repeats kept, sorted element by element with nulls
     first and a prefix before its extensions.  A member without an artists
-    list contributes no pair.  Aggregation is partial, so heavy duplication
-    shrinks inside each map task.
+    list contributes no pair.  Identical pairs of one group are counted
+    first (a partially aggregated group-by), so a group of copies holding a
+    large share of all records reaches the second aggregation as one row per
+    distinct pair; the repeats are restored with ``array_repeat``.
     """
-    pair = F.when(F.col("artists").isNotNull(), F.struct("artists", "artist_ids"))
-    return (named.groupBy(*GROUP_FIELDS)
-            .agg(F.count("*").alias("members"), F.sort_array(F.collect_list(pair)).alias("pairs")))
+    pair = F.when(F.col("artists").isNotNull(), F.struct("artists", "artist_ids")).alias("pair")
+    per_pair = named.groupBy(*GROUP_FIELDS, pair).agg(F.count("*").alias("n"))
+    counted = F.when(F.col("pair").isNotNull(), F.struct("pair", "n"))
+    groups = per_pair.groupBy(*GROUP_FIELDS).agg(F.sum("n").alias("members"),
+                                                F.sort_array(F.collect_list(counted)).alias("counted"))
+    pairs = F.flatten(F.transform("counted", lambda c: F.array_repeat(c["pair"], c["n"].cast("int"))))
+    return groups.select(*GROUP_FIELDS, F.col("members").cast("bigint").alias("members"), pairs.alias("pairs"))
 
 
 def staged_rows(groups: DataFrame, year_only: str = "pad", style: str = "json") -> DataFrame:
