@@ -135,3 +135,13 @@ def test_load_creates_a_missing_table(spark, scratch):
     r = load_songs(spark, objects, name, f"{scratch}/snapshots", NOW)
     assert (r.inserted, r.changed, r.rows_after) == (2, 0, 2)
     assert sorted(str(x.uri) for x in spark.table(name).collect()) == ["None", "c:track:a"]
+
+
+def test_many_target_rows_sharing_a_uri_each_take_the_staged_values(spark):
+    target = song_rows_df(spark, [target_row("c:track:hot", popularity=i % 3) for i in range(40)])
+    staged = staged_of(spark, [song("hot", popularity=1)])
+    out = M.merge_songs(target, staged, NOW).collect()
+    assert len(out) == 40
+    assert {r.popularity for r in out} == {1}
+    assert sorted({r.outcome for r in out}) == ["unchanged", "updated"]
+    assert sum(r.outcome == "updated" for r in out) == sum(i % 3 != 1 for i in range(40))
