@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, near_dedup, neighbours, quality, sharding
+from rillet.llm import exact_dedup, mixing, near_dedup, neighbours, passages, pieces, quality, sharding, strings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +47,31 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 20 words that appeared earlier."""
+    kept = passages.drop_repeated_passages(table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur elsewhere."""
+    kept = strings.drop_repeated_strings(table(spark, folder, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents go into a mix with more even sources and languages."""
+    mixed = mixing.mix(table(spark, folder, "documents"))
+    return mixed.select("doc.doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, decoded again as a check."""
+    return pieces.encode_documents(table(spark, folder, "documents"), piece_model())
