@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".", ",", "!", "|",
          "#$%&*@^~+=", "\"'`()[]{}<>", "-_/\\:;?"]
@@ -111,20 +112,31 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     return fit(np.array(terms, np.float32).reshape(len(terms), TERMS), sample["label"].to_numpy().astype(np.float64))
 
 
-def score_documents(docs: DataFrame, model: NeighbourVote, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, score) for every row: 0 to 1, higher for likelier label 1.
-
-    Null and empty texts are scored like any other: with nothing to describe them they get the vote of
-    the labelled documents nearest to a blank page.  Without any labelled document every score is 0.5.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def _scored(rows: DataFrame, model: NeighbourVote) -> DataFrame:
+    """Add `score` to rows whose column `body` holds the text as bytes."""
+    sent = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(start, BLOCK)
                 scores = sent.value.score(describe(part["body"].to_pylist()))
-                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "score": pa.array(scores)})
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, "score"])
+
+    return rows.mapInArrow(score, StructType([*rows.schema, StructField("score", DoubleType())]))
+
 
+def score_documents(docs: DataFrame, model: NeighbourVote, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, score) for every row: 0 to 1, higher for likelier label 1.
+
+    Null and empty texts are scored like any other: with nothing to describe them they get the vote of
+    the labelled documents nearest to a blank page.  Without any labelled document every score is 0.5.
+    """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("body"))
-    return rows.mapInArrow(score, "doc_id long, score double")
+    return _scored(rows, model).select("doc_id", "score")
+
+
+def keep_above(docs: DataFrame, model: NeighbourVote, least: float, text: str = "text") -> DataFrame:
+    """The rows of `docs`, unchanged, whose text scores `least` or more."""
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text).cast("binary").alias("body"))
+    return _scored(rows, model).where(F.col("score") >= least).select("doc.*")

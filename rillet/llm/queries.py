@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, mixing, near_dedup, neighbours, passages, pieces, quality, sharding, strings
+from rillet.llm import exact_dedup, lines, mixing, near_dedup, neighbours, passages, pieces, quality, sharding, strings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def piece_model() -> str:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, decoded again as a check."""
     return pieces.encode_documents(table(spark, folder, "documents"), piece_model())
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every document that say what an earlier line said."""
+    return lines.repeated_lines(table(spark, folder, "documents"))
