@@ -23,7 +23,7 @@ from rillet.llm.spans import cut_spans, runs, slices, winnowed
 from rillet.llm.words import GOLDEN, mixed
 
 ANCHOR_BYTES = 64
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BAG_ROWS = 8_000
 BASE = np.uint64(0x5851F42D4C957F2D)
 BACK = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
