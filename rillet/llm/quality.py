@@ -76,13 +76,16 @@ class NeighbourVote:
 
 
 def fit(described: np.ndarray, labels: np.ndarray, dimensions: int = 24, neighbours: int = 15) -> NeighbourVote:
+    """Fit the latent space; `described` serves as working memory and comes back as it was."""
     if len(labels) == 0:
         return NeighbourVote(np.zeros(TERMS, np.float32), np.zeros((TERMS, 1), np.float32),
                              np.zeros((0, 1), np.float32), labels, neighbours)
     centre = described.mean(axis=0)
-    values, left = np.linalg.eigh((described - centre) @ (described - centre).T)
+    described -= centre
+    values, left = np.linalg.eigh(described @ described.T)
     top = np.argsort(-values)[:dimensions]
-    axes = (described - centre).T @ left[:, top] / np.sqrt(np.maximum(values[top], 1e-9))
+    axes = described.T @ left[:, top] / np.sqrt(np.maximum(values[top], 1e-9))
+    described += centre
     model = NeighbourVote(centre, axes.astype(np.float32), np.zeros((0, 1), np.float32), labels, neighbours)
     return NeighbourVote(centre, model.axes, model.embed(described), labels, neighbours)
 
@@ -91,7 +94,7 @@ def _describe(batches):
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
             part = batch.slice(start, BLOCK)
-            rows = [row.tobytes() for row in describe(part["body"].to_pylist())]
+            rows = [row.tobytes() for row in describe(part["body"].to_pylist()).astype(np.float16)]
             yield pa.RecordBatch.from_pydict({"label": part["label"], "terms": pa.array(rows, pa.binary())})
 
 
@@ -100,7 +103,7 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """Fit on at most `rows_per_label` labelled documents of each label, chosen by a hash of the id.
 
     The bound holds for the labelled ids, so the sample is small enough to broadcast and to reach the
-    driver (at most 2 * rows_per_label * 16 KB).  Labels other than 0 and 1 are ignored.
+    driver (at most 2 * rows_per_label * 8 KB).  Labels other than 0 and 1 are ignored.
     """
     ids = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).dropna()
     chosen = [ids.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
@@ -108,8 +111,10 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     bodies = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("body"))
     sample = (bodies.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("label", "body")
               .mapInArrow(_describe, "label int, terms binary").toArrow())
-    terms = [np.frombuffer(row, np.float32) for row in sample["terms"].to_pylist()]
-    return fit(np.array(terms, np.float32).reshape(len(terms), TERMS), sample["label"].to_numpy().astype(np.float64))
+    terms = np.empty((sample.num_rows, TERMS), np.float32)
+    for row, packed in zip(terms, sample["terms"], strict=True):
+        row[:] = np.frombuffer(packed.as_buffer(), np.float16)
+    return fit(terms, sample["label"].to_numpy().astype(np.float64))
 
 
 def _scored(rows: DataFrame, model: NeighbourVote) -> DataFrame:
