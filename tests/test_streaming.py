@@ -125,3 +125,21 @@ def test_landing_with_several_buckets_matches_one_bucket(spark, scratch):
         handler = L.LandingBatch(store, f"{root}/store", buckets=buckets)
         L.run_until_drained(L.topic.read_topic_stream(spark, topic, 1), handler, f"{root}/checkpoint")
     assert landed_keys(spark, f"{scratch}/one") == landed_keys(spark, f"{scratch}/five") == sorted(f"k{i}" for i in range(12))
+
+
+def test_restart_with_a_larger_store_lands_nothing_twice(spark, scratch, monkeypatch):
+    from rillet.streaming import keyindex
+    monkeypatch.setattr(keyindex, "KEYS_PER_BUCKET", 5)
+    topic, root = f"{scratch}/topic", f"{scratch}/run"
+
+    def run(stored):
+        store = objects_df(spark, [(f"landing/songs/s{i}.json", song(f"s{i}")) for i in range(stored)])
+        handler = L.LandingBatch(store, f"{root}/store")
+        L.run_until_drained(L.topic.read_topic_stream(spark, topic, 1), handler, f"{root}/checkpoint")
+        return handler.index.buckets
+
+    write_topic_file(spark, topic, [(0, 0, [song(f"k{i}") for i in range(8)])])
+    first = run(12)
+    write_topic_file(spark, topic, [(1, 0, [song(f"k{i}") for i in range(10)] + [song("s30")])])
+    assert run(40) == first > 1  # the layout stays, though the store would now get more buckets
+    assert landed_keys(spark, root) == sorted(f"k{i}" for i in range(10))
