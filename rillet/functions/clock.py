@@ -20,11 +20,6 @@ def now_literal(now) -> Column:
     return F.lit(as_timestamp(now).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def run_clock() -> dt.datetime:
-    """Wall-clock time in UTC, without zone, read once per run."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def shift_seconds(ts, seconds: int) -> Column:
     """``ts`` plus a signed number of seconds."""
     col = F.col(ts) if isinstance(ts, str) else ts

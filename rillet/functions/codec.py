@@ -35,8 +35,22 @@ def parse_json_text(text) -> Column:
 
 
 def record_array(value_bytes) -> Column:
-    """A message value (UTF-8 JSON array) as ``array<variant>``; anything else fails."""
-    return F.variant_get(parse_json_text(utf8_text(value_bytes)), "$", "array<variant>")
+    """A message value (UTF-8 JSON array of objects) as ``array<variant>``; anything else fails."""
+    records = F.variant_get(parse_json_text(utf8_text(value_bytes)), "$", "array<variant>")
+    invalid = F.raise_error(F.lit("a message value is not an array of objects")).cast("array<variant>")
+    return F.when(_col(value_bytes).isNull() | F.forall(records, is_object), records).otherwise(invalid)
+
+
+def is_object(v) -> Column:
+    """Whether a VARIANT is a JSON object."""
+    return F.coalesce(F.schema_of_variant(_col(v)).startswith("OBJECT"), F.lit(False))
+
+
+def object_record(text) -> Column:
+    """Parse JSON text holding one object into a VARIANT; anything else fails."""
+    value = parse_json_text(text)
+    invalid = F.raise_error(F.lit("a stored body is not a JSON object")).cast("variant")
+    return F.when(_col(text).isNull() | is_object(value), value).otherwise(invalid)
 
 
 def variant_json(v) -> Column:
@@ -65,9 +79,12 @@ def field_text(v, name: str) -> Column:
 def field_whole_number(v, name: str) -> Column:
     """A JSON number or numeric string rounded half away from zero to a bigint.
 
-    Absent or null gives NULL; any other text fails the job.
+    Absent or null gives NULL; true, false and any other text fail the job.
     """
-    return F.variant_get(_col(v), f"$.{name}", "decimal(38,0)").cast("bigint")
+    text = F.variant_get(_col(v), f"$.{name}", "string")
+    number = F.variant_get(_col(v), f"$.{name}", "decimal(38,0)").cast("bigint")
+    invalid = F.raise_error(F.concat(F.lit(f"invalid number in field {name}: "), text)).cast("bigint")
+    return F.when(text.isin("true", "false"), invalid).otherwise(number)
 
 
 def field_flag(v, name: str) -> Column:

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from rillet.functions.keys import _col
 
 LIST_SEPARATOR = ", "
-# Sentence returned by the song table load.
-SUMMARY_TEMPLATE = "Procedure completed successfully. Loaded: {loaded} records. Updated: {updated} records."
 
 
 def lists_as_json_text(lists, sep: str = LIST_SEPARATOR) -> Column:
@@ -22,8 +20,9 @@ def lists_as_json_text(lists, sep: str = LIST_SEPARATOR) -> Column:
 
 
 def lists_as_flat_text(lists, sep: str = LIST_SEPARATOR) -> Column:
-    """``array<array<string>>`` to text: every element of every list joined, nulls skipped."""
-    return F.coalesce(F.array_join(F.flatten(_col(lists)), sep), F.lit(""))
+    """``array<array<string>>`` to text: every element of every list joined, null lists and elements skipped."""
+    present = F.filter(_col(lists), lambda x: x.isNotNull())
+    return F.coalesce(F.array_join(F.flatten(present), sep), F.lit(""))
 
 
 def summary_text(loaded, updated) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions import (field_absent, field_flag, field_json_null, field_text, field_text_list,
                               field_whole_number, lists_as_flat_text, lists_as_json_text, normalize_release_date,
-                              parse_json_text)
+                              object_record)
 
 TEXT_FIELDS = ["name", "album", "album_id", "external_url", "release_date", "uri"]
 NUMBER_FIELDS = ["duration_ms", "track_number", "disc_number", "popularity"]
@@ -27,9 +27,9 @@ TYPED_COLUMNS = ["name", "artists", "album", "album_id", "duration_ms", "externa
 
 
 def object_records(objects: DataFrame) -> DataFrame:
-    """``path`` and ``record`` (VARIANT) for every object with a non-empty body."""
+    """``path`` and ``record`` (VARIANT) for every object with a non-empty body; other JSON than an object fails."""
     return (objects.where(F.col("body") != "")
-            .select("path", parse_json_text("body").alias("record")))
+            .select("path", object_record("body").alias("record")))
 
 
 def typed_fields(records: DataFrame, keep: tuple = ("path",)) -> DataFrame:

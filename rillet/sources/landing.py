@@ -42,13 +42,14 @@ def read_store_table(spark: SparkSession, path: str) -> DataFrame:
 def list_object_keys(spark: SparkSession, root: str) -> DataFrame:
     """``path, key`` for every object under ``root`` in the object layout, by name only.
 
-    A missing root means no objects.  File contents are never read.
+    A missing root means no objects.  File contents are never read.  Names are
+    percent-encoded when written, so keys are decoded here.
     """
     if not _path_exists(spark, root):
         return spark.createDataFrame([], "path string, key string")
     names = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path"))
-    return names.select("path", key_from_path(F.col("path")).alias("key"))
+    return names.select("path", F.url_decode(key_from_path(F.col("path"))).alias("key"))
 
 
 def scan_object_records(spark: SparkSession, root: str) -> DataFrame:
