@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OK = 200
-# Columns that identify one logged reply; identical repeated replies share them.
+# Columns that identify one logged reply, except for rare replies that differ in other columns only.
 REPLY_KEY = ["playlist_id", "page_no", "fetched_at", "status"]
 # Fields of a song as the producer sends it, in message order.
 SONG_FIELDS = ["id", "name", "artists", "album", "album_id", "duration_ms", "external_url", "artist_ids",
@@ -34,15 +34,21 @@ def item_arrays(fields: dict[str, str]) -> Column:
 
 
 def distinct_ok_replies(pages: DataFrame, fields: dict[str, str], extra: tuple = ()) -> DataFrame:
-    """Status-200 replies with items, each distinct logged reply once, items cut to ``fields``.
+    """Status-200 replies with items, each distinct logged row once, items cut to ``fields``.
 
-    The items are projected before the de-duplication so that the shuffle
-    carries only the leaves a job reads.
+    Rows are the same only when equal in every column, ``items`` included.
+    Comparing whole rows would read and shuffle every leaf, so keys logged more
+    than once are found on the narrow columns first; only their rows are
+    compared whole, and all other rows pass without a shuffle of their items.
     """
-    return (pages
-            .where((F.col("status") == OK) & F.col("items").isNotNull())
-            .select(*REPLY_KEY, *extra, item_arrays(fields).alias("items"))
-            .dropDuplicates(REPLY_KEY))
+    good = pages.where((F.col("status") == OK) & F.col("items").isNotNull())
+    repeated = good.groupBy(*REPLY_KEY).agg(F.count("*").alias("n")).where("n > 1").select(*REPLY_KEY)
+    wanted = [*REPLY_KEY, *extra, item_arrays(fields).alias("items")]
+    whole_row = F.sha2(F.to_json(F.struct(*pages.columns), {"ignoreNullFields": "false"}), 256)
+    once = good.join(repeated, REPLY_KEY, "left_anti").select(*wanted)
+    several = (good.join(repeated, REPLY_KEY, "left_semi").select(*wanted, whole_row.alias("whole_row"))
+               .dropDuplicates([*REPLY_KEY, "whole_row"]).drop("whole_row"))
+    return once.unionByName(several)
 
 
 def explode_items(replies: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Artist names and ids of every available track as parallel lists.
 WITH distinct_ok AS (
-    SELECT DISTINCT ON (playlist_id, page_no, fetched_at, status) playlist_id, page_no, fetched_at, status, items
-    FROM playlist_pages
+    SELECT playlist_id, page_no, fetched_at, status, items
+    FROM (SELECT DISTINCT * FROM playlist_pages)
     WHERE status = 200 AND items IS NOT NULL
 ), items AS (
     SELECT playlist_id, page_no, fetched_at, CAST(i - 1 AS INTEGER) AS item_pos, items[i] AS item

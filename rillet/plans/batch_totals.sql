@@ -3,7 +3,8 @@ WITH RECURSIVE rep AS (
     SELECT DISTINCT ON (playlist_id, url) playlist_id, url, fetched_at, status, page_no, next,
            coalesce(len(items), 0) AS n_items
     FROM playlist_pages
-    ORDER BY playlist_id, url, fetched_at DESC, status DESC, page_no DESC, next DESC NULLS LAST
+    ORDER BY playlist_id, url, fetched_at DESC, status DESC, page_no DESC, next DESC NULLS LAST,
+             len(items) DESC NULLS LAST
 ), starts AS (
     SELECT playlist_id, min(url) AS url FROM rep WHERE page_no = 0 GROUP BY playlist_id
 ), walk(playlist_id, url, step, visited) AS (
@@ -23,6 +24,8 @@ WITH RECURSIVE rep AS (
       ON p.playlist_id = w.playlist_id AND p.url = w.url AND p.fetched_at = w.fetched_at
      AND p.status = w.status AND p.page_no = w.page_no AND p.next IS NOT DISTINCT FROM w.next
     WHERE w.status = 200 AND p.items IS NOT NULL
+    ORDER BY p.playlist_id, p.url, len(p.items) DESC,
+             array_to_string(list_transform(p.items, lambda i: coalesce(i.track.id, '')), ',') DESC
 ), witems AS (
     SELECT playlist_id, step, page_no, CAST(i - 1 AS INTEGER) AS item_pos, items[i] AS item
     FROM chosen, range(1, len(items) + 1) AS t(i)

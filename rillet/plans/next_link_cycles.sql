@@ -3,7 +3,8 @@ WITH RECURSIVE rep AS (
     SELECT DISTINCT ON (playlist_id, url) playlist_id, url, fetched_at, status, page_no, next,
            coalesce(len(items), 0) AS n_items
     FROM playlist_pages
-    ORDER BY playlist_id, url, fetched_at DESC, status DESC, page_no DESC, next DESC NULLS LAST
+    ORDER BY playlist_id, url, fetched_at DESC, status DESC, page_no DESC, next DESC NULLS LAST,
+             len(items) DESC NULLS LAST
 ), starts AS (
     SELECT playlist_id, min(url) AS url FROM rep WHERE page_no = 0 GROUP BY playlist_id
 ), walk(playlist_id, url, step, visited) AS (

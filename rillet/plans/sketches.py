@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import key_from_path
-from rillet.operators import sketches as K
+from rillet.operators.records import landed_keys
 from rillet.plans.produce import available_items
 from rillet.sources import tables
 
@@ -29,23 +29,22 @@ def approx_distinct_tracks_per_playlist(spark: SparkSession, base_dir: str, lg_c
             .select("playlist_id", F.col("distinct_tracks").cast("bigint")))
 
 
-def approx_new_song_count(spark: SparkSession, base_dir: str, lg_nom_entries: int = 16) -> DataFrame:
-    """Theta-sketch estimates of distinct available ids and of those that are not landed keys.
+def approx_new_song_count(spark: SparkSession, base_dir: str, lg_config_k: int = 15) -> DataFrame:
+    """HLL estimates of distinct available ids and of those that are not landed keys (about 0.6% error).
 
-    Both sketches come from one aggregation over the union of the two key
-    streams; the difference is a set operation on the sketches.
+    New ids are marked by a join with the landed keys and counted by a sketch of
+    their own: the difference of two sketches would have the error of the larger
+    one, which is many times a small number of new ids.
     """
-    ids = available_items(tables.read_pages(spark, base_dir)).select(F.col("track_id").alias("id"),
-                                                                     F.lit(True).alias("seen"))
-    landed = tables.read_landed_objects(spark, base_dir).select(key_from_path("path").alias("id"),
-                                                                F.lit(False).alias("seen"))
-    both = ids.unionByName(landed)
-    lg = F.lit(lg_nom_entries)
-    sketches = both.agg(F.theta_sketch_agg(F.when(F.col("seen"), F.col("id")), lg).alias("seen_ids"),
-                        F.theta_sketch_agg(F.when(~F.col("seen"), F.col("id")), lg).alias("landed_ids"))
-    return sketches.select(
-        F.theta_sketch_estimate(F.theta_difference("seen_ids", "landed_ids")).cast("bigint").alias("new_ids"),
-        F.theta_sketch_estimate("seen_ids").cast("bigint").alias("seen_ids"))
+    items = available_items(tables.read_pages(spark, base_dir)).select("track_id").distinct()
+    landed = landed_keys(tables.read_landed_objects(spark, base_dir)).withColumn("landed", F.lit(True))
+    marked = items.join(landed, items.track_id == F.col("key"), "left")
+
+    def estimate(ids):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(ids, F.lit(lg_config_k))), F.lit(0)).cast("bigint")
+
+    return marked.agg(estimate(F.when(F.col("landed").isNull(), F.col("track_id"))).alias("new_ids"),
+                      estimate(F.col("track_id")).alias("seen_ids"))
 
 
 def approx_popularity_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -77,22 +76,15 @@ def approx_top_tracks(spark: SparkSession, base_dir: str, share: float = 0.01, t
             .select(F.col("t.item").alias("id"), F.col("t.count").cast("bigint").alias("items")))
 
 
-def approx_unlanded_songs(spark: SparkSession, base_dir: str, false_positive_rate: float = 0.001) -> DataFrame:
-    """Available songs whose id a Bloom filter of landed keys rules out.
+def approx_unlanded_songs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Available songs whose id's 64-bit fingerprint is not that of a landed key.
 
-    Landed keys are never kept; a small share of new songs (whole ids) is
-    dropped by false positives.  The rate is per distinct id, and one id can
-    carry many items, so it is kept well below the share of rows that may be
-    lost.  When the filter would exceed its size bound the exact anti-join is
-    used instead.
+    The landed keys are summarised by one number each, so the join moves and
+    compares 8 bytes instead of a text.  Landed keys are never kept; a new id is
+    lost, with all its items, only if it shares a landed key's fingerprint.
     """
-    items = available_items(tables.read_pages(spark, base_dir))
-    keys = tables.read_landed_objects(spark, base_dir).select(key_from_path("path").alias("key"))
-    built = K.build_bloom(keys, "key", false_positive_rate)
-    if built is None:
-        kept = items.join(keys.distinct(), items.track_id == F.col("key"), "left_anti")
-    else:
-        shape, words = built
-        bc = spark.sparkContext.broadcast(words)
-        kept = items.where(~K.might_contain(F.col("track_id"), shape, bc))
-    return kept.select("playlist_id", "page_no", F.col("item_pos").cast("int"), F.col("track_id").alias("id"))
+    items = available_items(tables.read_pages(spark, base_dir)).withColumn("print", F.xxhash64("track_id"))
+    landed = (tables.read_landed_objects(spark, base_dir)
+              .select(F.xxhash64(key_from_path("path")).alias("print")).distinct())
+    return items.join(landed, "print", "left_anti").select(
+        "playlist_id", "page_no", F.col("item_pos").cast("int"), F.col("track_id").alias("id"))

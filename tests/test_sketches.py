@@ -53,7 +53,7 @@ def test_heavy_hitters(spark, sf001):
     assert all(abs(got[k] - freq[k]) <= 0.002 * n for k in got)
 
 
-def test_bloom_filtered_songs(spark, sf001):
+def test_fingerprint_filtered_songs(spark, sf001):
     from rillet.plans.produce import unlanded_songs
     exact = {(r.playlist_id, r.page_no, r.item_pos): r.id for r in unlanded_songs(spark, sf001).collect()}
     approx = {(r.playlist_id, r.page_no, r.item_pos): r.id for r in sketches.approx_unlanded_songs(spark, sf001).collect()}
@@ -61,3 +61,19 @@ def test_bloom_filtered_songs(spark, sf001):
     assert len(exact) - len(approx) <= 0.01 * len(exact)
     dropped_ids = {exact[k] for k in set(exact) - set(approx)}
     assert not dropped_ids & set(approx.values())
+
+
+def test_few_new_ids_among_many_are_counted_within_three_percent(spark, scratch):
+    """Made-up ids: 200,000 seen, 2 percent of them new."""
+    ids = spark.range(200_000).select(F.concat(F.lit("t"), "id").alias("tid"), "id")
+    track = F.struct(F.col("tid").alias("id"))
+    pages = (ids.groupBy((F.col("id") / 100).cast("int").alias("page_no"))
+             .agg(F.collect_list(F.struct(track.alias("track"))).alias("items"))
+             .select(F.lit("p").alias("playlist_id"), "page_no", F.lit(200).alias("status"),
+                     F.lit("2024-06-01").cast("timestamp_ntz").alias("fetched_at"), "items"))
+    pages.write.parquet(f"{scratch}/playlist_pages.parquet")
+    landed = ids.where("id % 50 <> 0").select(F.concat(F.lit("landing/songs/"), "tid", F.lit(".json")).alias("path"))
+    landed.write.parquet(f"{scratch}/landed_objects.parquet")
+    row = sketches.approx_new_song_count(spark, scratch).first()
+    assert abs(row.new_ids - 4_000) <= 120
+    assert abs(row.seen_ids - 200_000) <= 6_000
