@@ -87,6 +87,8 @@ def _load(window: int):
 def _send(window: int, first_bag: np.ndarray, shares: np.ndarray):
     def send(batches):
         for anchors, docs, starts, keys, settled in _parts(batches, window):
+            if not len(keys):  # all texts are shorter than the window
+                continue
             cells = (anchors >> np.uint64(52)).astype(np.int64)
             bags = first_bag[cells] + (keys % shares[cells].astype(np.uint64)).astype(np.int64)
             order = np.argsort(bags, kind="stable")
