@@ -3,7 +3,8 @@
 A line is the set of its words.  Words are ordered by rarity, and two lines that are similar enough
 must share a word among the first few of each (the prefix filter).  Lines that meet on such a word are
 compared only if their lengths and the word's places leave room for the overlap that is needed (length
-and positional filters), and their whole sets decide.
+and positional filters) and their parity maps differ in few bits.  A parity map flips one of 64 bits per
+word, so it cannot differ in more bits than the sets differ in words.  The whole sets decide.
 
 Lines with equal sets are one class, so a line that a third of all documents hold is joined once.  The
 join runs in two steps.  First every class meets the most copied class of each of its prefix words.
@@ -23,21 +24,25 @@ BINS = 1 << 14
 
 def _words(line: Column) -> Column:
     """Hashes of the distinct words of a line."""
-    parts = F.split(F.translate(line, "\t\r\f\v", "    "), " ")
-    return F.array_distinct(F.transform(F.filter(parts, lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(F.array_remove(_parts(line), ""), lambda w: F.xxhash64(w)))
+
+
+def _parts(text: Column) -> Column:
+    return F.split(text, r"\s+")
 
 
 def _bin(word: Column) -> Column:
     return F.pmod(word, F.lit(BINS)).cast("int")
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _rarity(texts: DataFrame) -> Column:
     """An array giving each of BINS word bins its place in the order of frequency.
 
     Any fixed order keeps the join exact; this one puts the frequent words last.  The table has a fixed
     size, whatever the vocabulary.
     """
-    counts = lines.select(F.explode("words").alias("word")).groupBy(_bin(F.col("word")).alias("bin")).count()
+    words = texts.select(F.explode(_parts(F.col("body"))).alias("word")).where("word <> ''")
+    counts = words.groupBy(_bin(F.xxhash64("word")).alias("bin")).count()
     order = {row["bin"]: place for place, row in enumerate(counts.orderBy("count", "bin").collect())}
     return F.split(F.lit(",".join(str(order.get(i, 0)) for i in range(BINS))), ",").cast("array<int>")
 
@@ -46,11 +51,13 @@ def _room(percent: int) -> Column:
     """Whether lines a and b, which share a word at places a_at and b_at, can still be similar enough."""
     need = F.ceil(F.lit(percent) * (F.col("a_size") + F.col("b_size")) / (100 + percent))
     rest = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    return (rest >= need) & (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
+    differing = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity")))
+    return ((rest >= need) & (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
+            & (differing <= F.col("a_size") + F.col("b_size") - 2 * need))
 
 
 def _named(classes: DataFrame, side: str) -> DataFrame:
-    return classes.select("word", *(F.col(c).alias(f"{side}_{c}") for c in ("line", "size", "at")))
+    return classes.select("word", *(F.col(c).alias(f"{side}_{c}") for c in ("line", "size", "parity", "at")))
 
 
 def _matched(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -59,7 +66,8 @@ def _matched(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     needed = (pairs.select(F.explode(F.array("a_line", "b_line")).alias("line")).distinct()
               .groupBy(F.col("line.doc_id").alias("doc_id")).agg(F.collect_list("line.line_no").alias("numbers")))
     bodies = lines.join(needed.hint("shuffle_hash"), "doc_id").select(
-        "doc_id", F.explode("numbers").alias("line_no"), F.col("texts").alias("texts"))
+        "doc_id", F.split("body", "\n").alias("texts"), "numbers").select(
+        "doc_id", F.explode("numbers").alias("line_no"), "texts")
     sets = stored(bodies.select(F.struct("doc_id", "line_no").alias("line"),
                                 _words(F.get("texts", F.col("line_no"))).alias("words")), "line-sets")
     both = (pairs.join(sets.toDF("a_line", "a"), "a_line").join(sets.toDF("b_line", "b"), "b_line"))
@@ -76,23 +84,26 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     line.  Lines without words and rows without an id are never removed.  Rows repeating an id must hold
     the same text.  Other columns are ignored.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.split(whole_text(text), "\n").alias("texts"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("body"))
     known = rows.where("doc_id IS NOT NULL")
-    lines = known.select("doc_id", F.posexplode("texts").alias("line_no", "body")).select(
+    lines = known.select("doc_id", F.posexplode(F.split("body", "\n")).alias("line_no", "body")).select(
         F.struct("doc_id", "line_no").alias("line"), _words(F.col("body")).alias("words"))
-    rank = _rarity(lines)
-    ordered = F.transform(F.array_sort(F.transform(
-        "words", lambda w: F.struct(F.get(rank, _bin(w)).alias("rank"), w.alias("word")))), lambda s: s["word"])
+    rank = _rarity(known)
+    # A word's place in the order and 48 bits of its hash in one number, so that sorting is cheap.
+    ordered = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(rank, _bin(w)).cast("long"), 48)
+                                       .bitwiseOR(w.bitwiseAND(F.lit((1 << 48) - 1)))))
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(w, 20), F.lit(64)).cast("int"))))
     size = F.size("words")
     first = F.slice("ordered", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
     sets = stored(lines.where(size > 0).withColumn("ordered", ordered).select(
-        "line", size.alias("size"), first.alias("first"), F.xxhash64("ordered").alias("print"),
+        "line", size.alias("size"), parity.alias("parity"), first.alias("first"), F.xxhash64("ordered").alias("print"),
         F.xxhash64(F.lit(1), "ordered").alias("print2")), "line-prints")
-    alike = ["size", "first", "print", "print2"]
+    alike = ["size", "parity", "first", "print", "print2"]
     classes = stored(sets.groupBy(*alike).agg(F.min("line").alias("line"), F.count("*").alias("copies")), "line-classes")
-    entries = classes.select("line", "size", "copies", F.posexplode("first").alias("at", "word"))
+    entries = classes.select("line", "size", "parity", "copies", F.posexplode("first").alias("at", "word"))
     met = entries.groupBy("word").agg(F.count("*").alias("n"), F.max(F.struct(
-        "copies", (-F.col("line.doc_id")).alias("early"), "line", "size", "at")).alias("most")).where("n > 1")
+        "copies", (-F.col("line.doc_id")).alias("early"), "line", "size", "parity", "at")).alias("most")).where("n > 1")
     heads = _named(met.select("word", "most.*"), "b")
     earlier = F.col("b_line") < F.col("a_line")
     quick = _matched(known, _named(entries, "a").join(heads, "word").where(earlier & _room(percent)), percent)
@@ -104,7 +115,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     removed = (sets.join(verdicts, ["print", "print2"]).where(F.col("all") | (F.col("line") > F.col("head")))
                .groupBy(F.col("line.doc_id").alias("doc_id"))
                .agg(F.array_sort(F.collect_set("line.line_no")).alias("removed")))
-    counts = rows.select("doc_id", F.size("texts").alias("n_lines"))
+    counts = rows.select("doc_id", F.size(F.split("body", "\n")).alias("n_lines"))
     gone = F.coalesce("removed", F.array().cast("array<int>"))
     return counts.join(removed, "doc_id", "left").select(
         "doc_id", "n_lines", F.size(gone).alias("n_removed"), gone.alias("removed"))
