@@ -42,7 +42,8 @@ def distinct_ok_replies(pages: DataFrame, fields: dict[str, str], extra: tuple =
     compared whole, and all other rows pass without a shuffle of their items.
     """
     good = pages.where((F.col("status") == OK) & F.col("items").isNotNull())
-    repeated = good.groupBy(*REPLY_KEY).agg(F.count("*").alias("n")).where("n > 1").select(*REPLY_KEY)
+    repeated = (pages.where(F.col("status") == OK).groupBy(*REPLY_KEY).agg(F.count("*").alias("n"))
+                .where("n > 1").select(*REPLY_KEY))
     wanted = [*REPLY_KEY, *extra, item_arrays(fields).alias("items")]
     whole_row = F.sha2(F.to_json(F.struct(*pages.columns), {"ignoreNullFields": "false"}), 256)
     once = good.join(repeated, REPLY_KEY, "left_anti").select(*wanted)

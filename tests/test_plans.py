@@ -30,10 +30,14 @@ def scan_schemas(df):
     return out
 
 
-def test_scan_reads_only_needed_leaves(spark, sf001):
-    schemas = scan_schemas(job("available_tracks")(spark, sf001))
-    assert schemas == ["struct<playlist_id:string,page_no:int,status:int,fetched_at:timestamp_ntz,"
-                       "items:array<struct<track:struct<id:string>>>>"]
+def test_scans_read_only_needed_leaves(spark, sf001):
+    """Of the four scans only one reads whole rows: the one comparing replies whose key was logged twice."""
+    thin = "struct<playlist_id:string,page_no:int,status:int,fetched_at:timestamp_ntz,items:array<struct<"
+    first, *others = scan_schemas(job("available_tracks")(spark, sf001))
+    assert first == thin + "track:struct<id:string>>>>"
+    whole = [schema for schema in others if "url:string" in schema]
+    assert len(others) == 3 and len(whole) == 1
+    assert all(schema.count("struct<") <= 3 for schema in others if schema not in whole), others
 
 
 def test_filters_reach_the_scan(spark, sf001):
