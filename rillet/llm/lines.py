@@ -86,17 +86,20 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("body"))
     known = rows.where("doc_id IS NOT NULL")
-    lines = known.select("doc_id", F.posexplode(F.split("body", "\n")).alias("line_no", "body")).select(
-        F.struct("doc_id", "line_no").alias("line"), _words(F.col("body")).alias("words"))
+    # Blank lines are told by their text: a filter on the words would work them out a second time.
+    lines = (known.select("doc_id", F.posexplode(F.split("body", "\n")).alias("line_no", "body"))
+             .where(F.col("body").rlike(r"\S"))
+             .select(F.struct("doc_id", "line_no").alias("line"), _words(F.col("body")).alias("words")))
     rank = _rarity(known)
-    # A word's place in the order and 48 bits of its hash in one number, so that sorting is cheap.
-    ordered = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(rank, _bin(w)).cast("long"), 48)
-                                       .bitwiseOR(w.bitwiseAND(F.lit((1 << 48) - 1)))))
+    # A word's place in the order and 48 bits of its hash in one number that is never null, so that
+    # sorting is cheap.
+    ordered = F.sort_array(F.transform("words", lambda w: F.shiftleft(
+        F.coalesce(F.get(rank, _bin(w)), F.lit(0)).cast("long"), 48).bitwiseOR(w.bitwiseAND(F.lit((1 << 48) - 1)))))
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(w, 20), F.lit(64)).cast("int"))))
     size = F.size("words")
     first = F.slice("ordered", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    sets = stored(lines.where(size > 0).withColumn("ordered", ordered).select(
+    sets = stored(lines.withColumn("ordered", ordered).select(
         "line", size.alias("size"), parity.alias("parity"), first.alias("first"), F.xxhash64("ordered").alias("print"),
         F.xxhash64(F.lit(1), "ordered").alias("print2")), "line-prints")
     alike = ["size", "parity", "first", "print", "print2"]
