@@ -32,11 +32,11 @@ def _parts(text: Column) -> Column:
 
 
 def _bin(word: Column) -> Column:
-    return F.pmod(word, F.lit(BINS)).cast("int")
+    return word.bitwiseAND(F.lit(BINS - 1)).cast("int")
 
 
 def _rarity(texts: DataFrame) -> Column:
-    """An array giving each of BINS word bins its place in the order of frequency.
+    """An array giving each of BINS word bins its place in the order of frequency, in the upper 16 bits.
 
     Any fixed order keeps the join exact; this one puts the frequent words last.  The table has a fixed
     size, whatever the vocabulary.
@@ -44,7 +44,7 @@ def _rarity(texts: DataFrame) -> Column:
     words = texts.select(F.explode(_parts(F.col("body"))).alias("word")).where("word <> ''")
     counts = words.groupBy(_bin(F.xxhash64("word")).alias("bin")).count()
     order = {row["bin"]: place for place, row in enumerate(counts.orderBy("count", "bin").collect())}
-    return F.split(F.lit(",".join(str(order.get(i, 0)) for i in range(BINS))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(str(order.get(i, 0) << 48) for i in range(BINS))), ",").cast("array<long>")
 
 
 def _room(percent: int) -> Column:
@@ -93,10 +93,10 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     rank = _rarity(known)
     # A word's place in the order and 48 bits of its hash in one number that is never null, so that
     # sorting is cheap.
-    ordered = F.sort_array(F.transform("words", lambda w: F.shiftleft(
-        F.coalesce(F.get(rank, _bin(w)), F.lit(0)).cast("long"), 48).bitwiseOR(w.bitwiseAND(F.lit((1 << 48) - 1)))))
+    ordered = F.sort_array(F.transform("words", lambda w: F.coalesce(F.get(rank, _bin(w)), F.lit(0).cast("long"))
+                                       .bitwiseOR(w.bitwiseAND(F.lit((1 << 48) - 1)))))
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(w, 20), F.lit(64)).cast("int"))))
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(w, 20).bitwiseAND(F.lit(63)).cast("int"))))
     size = F.size("words")
     first = F.slice("ordered", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
     sets = stored(lines.withColumn("ordered", ordered).select(
