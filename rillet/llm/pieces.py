@@ -4,10 +4,12 @@ Three machines are composed with each input.  The normaliser puts a blank in fro
 writes blanks as the piece mark.  The piece machine has an arc for every vocabulary piece, weighted by
 its negative score.  Byte fallback gives every character outside the vocabulary a path of byte pieces.
 
-For a byte-pair model a path is valid only where the model's merges would leave two neighbouring
-pieces apart, so the arcs out of a state depend on the piece that led there.  The shortest path in the
-tropical semiring (least sum of weights) is then exactly the segmentation of the model's own encoder.
-For a unigram model every pair is valid and the weights alone decide.
+The shortest path in the tropical semiring (least sum of weights) gives the ids.
+
+A unigram model allows every pair of neighbours, so the weights alone decide.  For a byte-pair model a
+path is valid only where the model's merges would leave two neighbouring pieces apart.  Exactly one path
+is then left, which is the segmentation of the model's own encoder.  It is searched for piece by piece,
+so the composed machine is built only where the search goes.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 REMEMBERED = 1_000_000
-ONE = (1,)
+SEEN_AHEAD = 4
+SHORT = tuple(range(SEEN_AHEAD - 1, 0, -1))
+NEVER = float("inf")
 
 
 @dataclass
@@ -35,74 +39,108 @@ class PieceTransducer:
     merges: bool
     lengths: dict[str, list[int]] = field(default_factory=dict)
     units: re.Pattern = field(default_factory=lambda: re.compile(rf"\n|{MARK}*[^{MARK}\n]+|{MARK}+"))
-    apart: dict[tuple[str, str], bool] = field(default_factory=dict)
+    growth: dict[str, tuple | None] = field(default_factory=dict)
+    after: dict[str, dict[str, bool]] = field(default_factory=dict)
     known: dict[str, list[int]] = field(default_factory=dict)
+    tried: int = 0
 
     def __post_init__(self):
-        # Lengths of the pieces that end in given two characters, longest first; one character always may.
+        # Lengths to try where a text goes on with the given characters, longest first.
         found: dict[str, set[int]] = {}
         for piece in self.ids:
-            found.setdefault(piece[-2:], {1}).add(len(piece))
-        self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in found.items()}
+            if len(piece) >= SEEN_AHEAD:
+                found.setdefault(piece[:SEEN_AHEAD], set()).add(len(piece))
+        for start, sizes in found.items():
+            sizes |= {1, *(n for n in range(2, SEEN_AHEAD) if start[:n] in self.ids)}
+            self.lengths[start] = sorted(sizes, reverse=True)
+        self.unknown = max(self.weights.values(), default=0.0) + 10
         if any("\n" in piece or MARK in piece.lstrip(MARK) for piece in self.ids):
             self.units = re.compile(r"(?s).+")  # pieces span words, so a text is one unit
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours into pieces, the best scored first and leftmost on ties."""
-        parts = list(text)
-        while True:
-            best = min(((self.weights[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))
-                        if a + b in self.weights), default=None)
-            if best is None:
-                return parts
-            parts[best[1]:best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
+    def grown(self, piece: str) -> tuple[list, list] | None:
+        """How a piece's first and its last part grow as the piece is merged from characters.
 
-    def may_follow(self, left: str, right: str) -> bool:
-        if not self.merges or not left:
-            return True
-        pair = (left, right)
-        if pair not in self.apart:
-            if len(self.apart) > REMEMBERED:
-                self.apart.clear()
-            self.apart[pair] = self.merged(left + right) == [left, right]
-        return self.apart[pair]
-
-    def shortest_path(self, unit: str) -> list[int]:
-        """Ids along the lightest valid path through one unit.
+        Merges go by weight, the leftmost first on ties.  Each part comes with the weight of the merge
+        that ends it.  None if the merges do not lead to this piece.
+        """
+        parts, first, last = list(piece), [], []
+        while len(parts) > 1:
+            weight, i = min(((self.weights.get(a + b, NEVER), i)
+                             for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))))
+            if weight == NEVER:
+                return None
+            if i == 0:
+                first.append((parts[0], weight))
+            if i == len(parts) - 2:
+                last.append((parts[-1], weight))
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return [*first, (piece, NEVER)], [*last, (piece, NEVER)]
 
-        One state per position is enough: a unigram model needs only the lightest, and the merges of a
-        byte-pair model leave exactly one valid last piece for every beginning of a text.
+    def may_follow(self, left: str, right: str) -> bool:
+        """Whether merging leaves the two pieces apart: no merge across their border comes first."""
+        self.tried += 1
+        if len(right) > 1 and right not in self.weights:
+            return False
+        for piece in (left, right):
+            if piece not in self.growth:
+                self.growth[piece] = self.grown(piece)
+        if self.growth[right] is None or not left:
+            return self.growth[right] is not None
+        ends, starts, i, j = self.growth[left][1], self.growth[right][0], 0, 0
+        while True:
+            (end, end_until), (start, start_until) = ends[i], starts[j]
+            across = self.weights.get(end + start, NEVER)
+            if across < end_until and across <= start_until:
+                return False
+            if end_until == start_until == NEVER:
+                return True
+            if end_until <= start_until:
+                i += 1
+            else:
+                j += 1
+
+    def only_path(self, unit: str) -> list[str]:
+        """The one valid path of a byte-pair model.
+
+        Each beginning of a text has one segmentation, so a position that leads nowhere is never tried again.
         """
-        size, weights, apart, lengths = len(unit), self.weights, self.apart, self.lengths
-        last: list[str | None] = [""] + [None] * size
-        total, back = [0.0] + [float("inf")] * size, [0] * (size + 1)
-        for end in range(1, size + 1):
-            for length in lengths.get(unit[end - 2 if end > 1 else 0:end], ONE):
-                start = end - length
-                if start < 0 or (before := last[start]) is None:
-                    continue
-                piece = unit[start:end]
-                if piece in weights:
-                    weight = total[start] + weights[piece]
-                elif length == 1:
-                    weight = total[start]
-                else:
-                    continue
-                if weight >= total[end]:
-                    continue
-                if self.merges:
-                    valid = apart.get((before, piece))
-                    if not (self.may_follow(before, piece) if valid is None else valid):
-                        continue
-                last[end], total[end], back[end] = piece, weight, start
-                if self.merges:
+        size, lengths = len(unit), self.lengths
+        path, at, shut = [""], 0, set()
+        while at < size:
+            after = self.after.setdefault(path[-1], {})
+            for length in lengths.get(unit[at:at + SEEN_AHEAD], SHORT):
+                piece = unit[at:at + length]
+                valid = after.get(piece)
+                if valid is None:
+                    valid = after[piece] = self.may_follow(path[-1], piece)
+                if valid and at + len(piece) not in shut:
+                    path.append(piece)
+                    at += len(piece)
                     break
-        path, end = [], size
-        while end:
-            path.append(last[end])
-            end = back[end]
+            else:
+                shut.add(at)
+                at -= len(path.pop())
+        return path[1:]
+
+    def lightest_path(self, unit: str) -> list[str]:
+        """The path of least weight, where any piece may follow any other."""
+        total, last = [0.0] + [NEVER] * len(unit), [""] * (len(unit) + 1)
+        for at in range(len(unit)):
+            for length in self.lengths.get(unit[at:at + SEEN_AHEAD], SHORT):
+                piece = unit[at:at + length]
+                weight = total[at] + self.weights.get(piece, self.unknown if length == 1 else NEVER)
+                if weight < total[at + len(piece)]:
+                    total[at + len(piece)], last[at + len(piece)] = weight, piece
+        path, at = [], len(unit)
+        while at:
+            path.append(last[at])
+            at -= len(last[at])
+        return path[::-1]
+
+    def shortest_path(self, unit: str) -> list[int]:
+        """Ids along the shortest path through one unit; characters outside the vocabulary give their bytes."""
         out: list[int] = []
-        for piece in reversed(path):
+        for piece in self.only_path(unit) if self.merges else self.lightest_path(unit):
             out.extend([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
         return out
 
@@ -112,6 +150,10 @@ class PieceTransducer:
             return out
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        if self.tried > REMEMBERED:
+            self.after.clear()
+            self.growth.clear()
+            self.tried = 0
         known = self.known
         for unit in self.units.findall(MARK + text.replace(" ", MARK)):
             path = known.get(unit)

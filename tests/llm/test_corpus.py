@@ -25,6 +25,39 @@ def test_pieces_equal_the_library_and_decode(spark, model_file, data_root):
     assert all(r.ids == library.encode(r.text or "") and r.restored and r.n_tokens == len(r.ids) for r in rows)
 
 
+def test_unigram_pieces_take_the_lightest_path():
+    weights = {"▁": 3.0, "a": 2.0, "b": 2.0, "ab": 3.0, "▁a": 2.5, "bab": 3.5}
+    ids = {piece: 10 + i for i, piece in enumerate(weights)}
+    machine = pieces.PieceTransducer(ids, weights, [], list(range(1000, 1256)), merges=False)
+
+    def lightest(text):
+        ways = [(0.0, [])] if not text else [
+            (weights[text[:n]] + weight, [ids[text[:n]], *path])
+            for n in range(1, len(text) + 1) if text[:n] in weights for weight, path in [lightest(text[n:])]]
+        return min(ways)
+
+    for text in ("ab", "abab", "babab", "bbabaab", "aabbabab"):
+        assert machine.encode(text) == lightest("▁" + text)[1]
+    assert machine.encode("aéb") == [ids["▁a"], 1000 + 0xC3, 1000 + 0xA9, ids["b"]]
+
+
+def test_piece_borders_agree_with_merging_the_whole(model_file):
+    machine = pieces.compile_model(model_file)
+    some = [*sorted(machine.ids)[::700], "a", "aa", "aaa", "aaaa", "-", "--", "----"]
+    some = [piece for piece in some if piece in machine.ids and machine.grown(piece)]
+    for left in some:
+        for right in some:
+            parts = list(left + right)
+            while True:
+                found = [(machine.weights[parts[i] + parts[i + 1]], i) for i in range(len(parts) - 1)
+                         if parts[i] + parts[i + 1] in machine.weights]
+                if not found:
+                    break
+                at = min(found)[1]
+                parts[at:at + 2] = ["".join(parts[at:at + 2])]
+            assert machine.may_follow(left, right) == (parts == [left, right]), (left, right)
+
+
 def test_quality_is_learned_for_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = queries.quality_scores(spark, sf001).join(labels, "doc_id").where("held_out").collect()
