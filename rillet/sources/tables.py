@@ -39,6 +39,12 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("items", T.ArrayType(ITEM)),
 ])
 
+# A later night's log asks for fewer track fields.
+REFETCH_SCHEMA = T.StructType([*PAGE_SCHEMA.fields[:-1], T.StructField("items", T.ArrayType(T.StructType([
+    T.StructField("added_at", T.TimestampNTZType()),
+    T.StructField("track", T.StructType(TRACK.fields[:3])),
+])))])
+
 PLAYLIST_SCHEMA = T.StructType([
     T.StructField("playlist_id", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -97,6 +103,7 @@ SONG_TABLE_SCHEMA = T.StructType([
 SCHEMAS = {
     "playlists": PLAYLIST_SCHEMA,
     "playlist_pages": PAGE_SCHEMA,
+    "playlist_refetches": REFETCH_SCHEMA,
     "topic_messages": MESSAGE_SCHEMA,
     "landed_objects": LANDED_OBJECT_SCHEMA,
     "song_table": SONG_TABLE_SCHEMA,

@@ -1,12 +1,14 @@
 """Ingesting logged page replies as a stream.
 
-Replies arrive in any order.  Each micro-batch stores its rows (the pending
-chains, partitioned by a hash bucket of the playlist), then walks again only
-the playlists it touched that were not emitted yet, reading back only their
-buckets.  A playlist whose walk ends with a NULL ``next`` or a failed
-reply is emitted once: its new songs, numbered and packed ten to a batch as
-the produce job does.  A walk waiting for a missing address emits nothing
-until a later micro-batch brings the reply.
+Replies arrive in any order.  Each micro-batch stores its rows (partitioned
+by a hash bucket of the playlist), then walks again the playlists it touched,
+reading back only their buckets.  A playlist whose walk ends with a NULL
+``next`` or a failed reply is emitted: its new songs, numbered and packed ten
+to a batch as the produce job does.  A walk waiting for a missing address
+emits nothing until a later micro-batch brings the reply.
+
+A page that failed may be fetched again later, so every walk of a playlist
+is a new version of it, and only its latest version counts.
 """
 
 from __future__ import annotations
@@ -24,14 +26,14 @@ from rillet.sources.topic import stream_path
 from rillet.streaming.common import read_batches, run_until_drained, write_batch
 from rillet.streaming.keyindex import bucket_of
 
-EMITTED_SCHEMA = "playlist_id string, batch_id bigint"
+WALKED_SCHEMA = "playlist_id string, ended boolean, batch_id bigint"
 PAGE_COLUMNS = [f.name for f in PAGE_SCHEMA.fields]
 STORED_PAGE_SCHEMA = T.StructType(PAGE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType()),
                                                         T.StructField("batch_id", T.LongType())])
 
 
 class PageIngestBatch:
-    """``foreachBatch`` handler keeping pending chains and emitting finished playlists.
+    """``foreachBatch`` handler keeping all replies and emitting playlists whose chain ended.
 
     Received replies are stored under ``bucket=<hash of playlist_id>/batch_id=<n>``;
     a micro-batch reads back only the buckets of the playlists it touched.
@@ -42,7 +44,7 @@ class PageIngestBatch:
         self.objects = objects
         self.buckets = buckets
         self.pages_root = f"{work_root}/pages"
-        self.emitted_root = f"{work_root}/emitted"
+        self.walked_root = f"{work_root}/walked"
         self.out_root = f"{work_root}/batches"
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
@@ -53,9 +55,7 @@ class PageIngestBatch:
         stored = (spark.read.schema(STORED_PAGE_SCHEMA).parquet(self.pages_root)
                   .where(F.col("bucket").isin(wanted) & (F.col("batch_id") <= batch_id)).select(*PAGE_COLUMNS))
         touched = pages.select("playlist_id").distinct()
-        emitted = read_batches(spark, self.emitted_root, EMITTED_SCHEMA, before=batch_id).select("playlist_id")
-        candidates = (stored.join(touched, "playlist_id", "left_semi")
-                      .join(emitted, "playlist_id", "left_anti")).checkpoint(eager=True)
+        candidates = stored.join(touched, "playlist_id", "left_semi").checkpoint(eager=True)
         walk = W.walk_pages(candidates)
         done = walk.ends.where(F.col("ended").isin("complete", "failed")).select("playlist_id").checkpoint(eager=True)
         finished = W.Walk(pages=walk.pages.join(done, "playlist_id", "left_semi"),
@@ -64,20 +64,20 @@ class PageIngestBatch:
         out = batches.select("playlist_id", "batch_no", F.col("n_songs").cast("int"),
                              F.col("songs")[0]["id"].alias("first_id"))
         write_batch(out, self.out_root, batch_id)
-        write_batch(done, self.emitted_root, batch_id)
+        write_batch(touched.join(done.withColumn("ended", F.lit(True)), "playlist_id", "left")
+                    .select("playlist_id", F.coalesce("ended", F.lit(False)).alias("ended")),
+                    self.walked_root, batch_id)
         pages.unpersist()
 
 
 def _write_bucketed(pages: DataFrame, root: str, batch_id: int) -> None:
-    """Replace this micro-batch's replies under ``bucket=b/batch_id=n`` (an earlier attempt included)."""
-    spark = pages.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (pages.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket", "batch_id").parquet(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Replace this micro-batch's replies under ``bucket=b/batch_id=n`` (an earlier attempt included).
+
+    Rebalancing splits the bucket of a very long playlist over several tasks.
+    """
+    (pages.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch_id").parquet(root))
 
 
 def page_ingest_stream(spark: SparkSession, pages_path: str, objects: DataFrame, work_root: str,
@@ -91,9 +91,13 @@ def page_ingest_stream(spark: SparkSession, pages_path: str, objects: DataFrame,
 
 
 def emitted_batches(spark: SparkSession, work_root: str) -> DataFrame:
+    """The batches of every playlist's latest version, if its chain ended there."""
     out = read_batches(spark, f"{work_root}/batches",
                        "playlist_id string, batch_no int, n_songs int, first_id string, batch_id bigint")
-    return out.select("playlist_id", "batch_no", "n_songs", "first_id")
+    latest = (read_batches(spark, f"{work_root}/walked", WALKED_SCHEMA).groupBy("playlist_id")
+              .agg(F.max("batch_id").alias("batch_id"), F.max_by("ended", "batch_id").alias("ended")))
+    return (out.join(latest.where("ended"), ["playlist_id", "batch_id"], "left_semi")
+            .select("playlist_id", "batch_no", "n_songs", "first_id"))
 
 
 def stream_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import math
 
 import duckdb
 
-TABLES = ["playlists", "playlist_pages", "topic_messages", "landed_objects", "song_table", "consumer_offsets"]
+TABLES = ["playlists", "playlist_pages", "playlist_refetches", "topic_messages", "landed_objects", "song_table",
+          "consumer_offsets"]
 
 
 def duckdb_rows(base_dir: str, sql: str):

@@ -1,10 +1,10 @@
 """Query name to job, for the tests (the same jobs users call)."""
 
-from rillet.plans import land, load, pipeline, produce, sketches
+from rillet.plans import catalogue, land, load, pipeline, produce, sketches
 from rillet.streaming import pages as stream_pages
 from rillet.streaming import queries as stream_queries
 
-MODULES = [produce, land, load, sketches, stream_queries, stream_pages, pipeline]
+MODULES = [produce, land, load, catalogue, sketches, stream_queries, stream_pages, pipeline]
 
 
 def job(name: str):

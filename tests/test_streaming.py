@@ -87,6 +87,21 @@ def test_page_ingest_waits_for_missing_pages(spark, scratch):
     assert out == {("q", 1): (1, "u"), ("p", 1): (10, "t0"), ("p", 2): (3, "t10")}
 
 
+def test_page_ingest_replaces_a_short_result_when_a_failed_page_succeeds_later(spark, scratch):
+    folder, store = f"{scratch}/pages", landing.empty_store(spark)
+
+    def arrive(*pages):
+        pages_df(spark, list(pages)).coalesce(1).write.mode("append").parquet(folder)
+        P.page_ingest_stream(spark, folder, store, f"{scratch}/run", max_files_per_trigger=1)
+        return {(r.playlist_id, r.batch_no, r.n_songs, r.first_id) for r in P.emitted_batches(spark, f"{scratch}/run").collect()}
+
+    first = page("p", 0, next_page=1, tracks=[track("a")])
+    assert arrive(first, page("p", 1, status=500)) == {("p", 1, 1, "a")}
+    assert arrive(page("p", 1, next_page=2, tracks=[track("b")], fetched=60)) == set()
+    assert arrive(page("p", 2, tracks=[track("c")], fetched=61), page("q", 0, tracks=[track("d")])) == {
+        ("p", 1, 3, "a"), ("q", 1, 1, "d")}
+
+
 def test_paced_stream_emits_one_batch_per_trigger_in_order_across_a_stop(spark, scratch):
     from rillet.streaming import paced
     batches = spark.createDataFrame([("b", 2, 3), ("a", 1, 10), ("b", 1, 10), ("c", 1, 1), ("a", 2, 4)],
