@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 
 from rillet.plans import catalogue, land, load, pipeline, produce, sketches
 from rillet.session import build_session
-from rillet.streaming import paced, pages, queries
+from rillet.streaming import activity, paced, pages, queries
 
-MODULES = [produce, land, load, catalogue, sketches, queries, pages, paced, pipeline]
+MODULES = [produce, land, load, catalogue, sketches, queries, pages, paced, activity, pipeline]
 
 
 def _is_report(module, name: str) -> bool:

@@ -6,15 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rillet.functions import key_from_path
-from rillet.operators.pages import OK, is_available
+from rillet.functions import key_from_path, normalize_release_date, now_literal, to_json_text
+from rillet.operators import staging
+from rillet.operators.merge import changed, matched_pairs, merge_songs
+from rillet.operators.pages import FLAT_SONG_PATHS, OK, explode_items, flat_song_columns, is_available, item_arrays
 from rillet.operators.records import unbatch, with_keys
-from rillet.plans.load import working_table
+from rillet.plans.load import DEFAULT_NOW, load_songs, working_table
 from rillet.plans.produce import available_items
 from rillet.session import scratch_path
 from rillet.sources import song_table, tables
-from rillet.sources.tables import SONG_DATA_COLUMNS
+from rillet.sources.tables import SONG_DATA_COLUMNS, SONG_TABLE_SCHEMA
 
 
 # ---------------------------------------------------------------- upkeep
@@ -39,6 +42,72 @@ def repair_song_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def newest_songs(pages: DataFrame, uris: DataFrame) -> DataFrame:
+    """The song table's data columns for each listed uri, from the latest reply that holds a named track with it.
+
+    Ties go to the largest playlist id, page and place in the page.
+    """
+    order = ["fetched_at", "playlist_id", "page_no"]
+    items = explode_items(pages.where((F.col("status") == OK) & F.col("items").isNotNull())
+                          .select(*order, item_arrays(FLAT_SONG_PATHS).alias("items")), order)
+    songs = (items.where(is_available(F.col("id")) & F.col("name").isNotNull()).join(uris, "uri", "left_semi")
+             .groupBy("uri").agg(F.max_by(F.struct(*flat_song_columns()), F.struct(*order, "item_pos")).alias("song"))
+             .select("song.*"))
+    shaped = {"artists": to_json_text("artists"), "artist_ids": to_json_text("artist_ids"),
+              "release_date": normalize_release_date("release_date")}
+    return songs.select(*[shaped.get(c, F.col(c)).alias(c) for c in SONG_DATA_COLUMNS])
+
+
+def refresh_song_table(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Bring stale rows up to the newest playlist replies, publish the table and return it as read afterwards.
+
+    Landed objects are never rewritten, so the load alone would keep a song's first values.
+    """
+    table, root = working_table(spark, base_dir)
+    songs = spark.table(table)
+    newest = newest_songs(tables.read_pages(spark, base_dir), songs.select("uri"))
+    merged = merge_songs(songs, newest, now).where("outcome <> 'inserted'")
+    song_table.publish_snapshot(spark, table, merged.select(*SONG_TABLE_SCHEMA.names), root)
+    return spark.table(table)
+
+
+VERSION_SCHEMA = T.StructType([*SONG_TABLE_SCHEMA.fields[:-1], T.StructField("valid_from", T.TimestampNTZType()),
+                               T.StructField("valid_to", T.TimestampNTZType())])
+
+
+def load_with_history(spark: SparkSession, objects: DataFrame, table: str, root: str, history: str, now) -> None:
+    """Run the song table load and add the rows that it overwrites to the folder ``history``.
+
+    A failed load leaves both as they were; if the history can't be written, the table goes back to the
+    version before.  Only ended versions are stored: the open ones are the song table itself.
+    """
+    staged = staging.stage(objects).checkpoint(eager=True)
+    ended = (matched_pairs(spark.table(table), staged).where(changed())
+             .select("t.*", now_literal(now).alias("valid_to")).withColumnRenamed("updated_at", "valid_from")
+             .checkpoint(eager=True))
+    before = song_table.table_location(spark, table)
+    load_songs(spark, None, table, root, now, staged=staged)
+    try:
+        ended.write.mode("append").parquet(history)
+    except Exception:
+        song_table.switch_location(spark, table, before)
+        raise
+
+
+def song_versions(spark: SparkSession, table: str, history: str) -> DataFrame:
+    """Every version of every song: ended ones from the history, open ones from the song table."""
+    current = spark.table(table).withColumnRenamed("updated_at", "valid_from").withColumn(
+        "valid_to", F.lit(None).cast("timestamp_ntz"))
+    return current.unionByName(spark.read.schema(VERSION_SCHEMA).parquet(history)).select(*VERSION_SCHEMA.names)
+
+
+def song_change_history(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Load the song table and return every version of its songs with the time it was valid."""
+    table, root = working_table(spark, base_dir)
+    load_with_history(spark, tables.read_landed_objects(spark, base_dir), table, root, f"{root}-history", now)
+    return song_versions(spark, table, f"{root}-history")
+
+
 @dataclass
 class CompactedStore:
     """The rewritten store, and ``path, key, kept_path`` of every object folded away."""

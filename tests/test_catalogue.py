@@ -6,6 +6,7 @@ import pytest
 from builders import T0, messages_df, objects_df, page, pages_df, song, song_rows_df, track
 
 from rillet.plans import catalogue
+from rillet.plans.load import working_table
 from rillet.sources import tables
 
 
@@ -32,6 +33,33 @@ def test_repair_keeps_the_last_stamped_row_of_each_song(spark):
     assert catalogue.one_row_per_song(once).exceptAll(once).count() == 0
 
 
+def test_history_keeps_what_loads_replace(spark, folder, scratch):
+    base = folder(song_table=song_rows_df(spark, [row("a", "c:track:a", T0, 1), row("x", None)]))
+    table, root = working_table(spark, base)
+    days = [T0 + dt.timedelta(days=n) for n in range(3)]
+    for day, popularity in ((days[1], 2), (days[2], 3)):
+        store = objects_df(spark, [("s/a.json", song("a", "a", popularity)), ("s/b.json", song("b", "b"))])
+        catalogue.load_with_history(spark, store, table, root, f"{scratch}/history", day)
+    bad = objects_df(spark, [("s/a.json", song("a", "a", 9)), ("s/a2.json", song("a", "other", 9))])
+    with pytest.raises(Exception):
+        catalogue.load_with_history(spark, bad, table, root, f"{scratch}/history", days[2])
+    versions = catalogue.song_versions(spark, table, f"{scratch}/history").collect()
+    assert sorted((r.name, r.popularity or 0, r.valid_from, str(r.valid_to)) for r in versions) == sorted([
+        ("a", 1, T0, str(days[1])), ("a", 2, days[1], str(days[2])), ("a", 3, days[2], "None"),
+        ("b", 1, days[1], "None"), ("x", 0, T0, "None")])
+
+
+def test_refresh_takes_the_newest_named_track(spark, folder):
+    stale, fresh, nameless = track("a", "old", popularity=1), track("a", "new", popularity=2), track("a", popularity=3)
+    nameless["name"] = None
+    base = folder(playlist_pages=pages_df(spark, [page("p", 0, tracks=[stale]), page("q", 0, tracks=[stale, fresh], fetched=9),
+                                                  page("r", 0, tracks=[nameless, track("other")], fetched=10)]),
+                  song_table=song_rows_df(spark, [row("old", "music:track:a"), row("kept", "music:track:b"), row("old", None)]))
+    rows = catalogue.refresh_song_table(spark, base, "2024-06-01 00:00:00").collect()
+    assert sorted((r.name, r.popularity or 0, r.artists or "", r.updated_at == T0) for r in rows) == [
+        ("kept", 0, "", True), ("new", 2, '["Artist One"]', False), ("old", 0, "", True)]
+
+
 def test_compaction_prefers_objects_with_a_body_and_reports_the_others(spark, scratch):
     store = objects_df(spark, [("s//a.json", ""), ("t/a.json.json", song("a")), ("t/a.json", song("a", "B")), ("s/b.json", "")])
     out = catalogue.compact_store(spark, store, scratch)

@@ -102,6 +102,17 @@ def test_page_ingest_replaces_a_short_result_when_a_failed_page_succeeds_later(s
         ("p", 1, 3, "a"), ("q", 1, 1, "d")}
 
 
+def test_topic_activity_counts_late_messages_once_across_a_restart(spark, scratch):
+    from rillet.streaming import activity
+    for part, batches in enumerate(([(0, 0, [song("a"), song("b")]), (0, 700, [song("a"), {"name": "no uri"}])],
+                                    [(0, 5, [song("a")]), (0, 6, [])])):
+        messages_df(spark, batches).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        for _ in range(part + 1):
+            activity.follow_topic(spark, f"{scratch}/topic", f"{scratch}/run", max_files_per_trigger=1)
+    rows = activity.current_activity(spark, f"{scratch}/run").orderBy("window_start").collect()
+    assert [tuple(r)[1:] for r in rows] == [(3, 3, 2), (1, 2, 1)]
+
+
 def test_paced_stream_emits_one_batch_per_trigger_in_order_across_a_stop(spark, scratch):
     from rillet.streaming import paced
     batches = spark.createDataFrame([("b", 2, 3), ("a", 1, 10), ("b", 1, 10), ("c", 1, 1), ("a", 2, 4)],
