@@ -179,29 +179,29 @@ def resume_after_stop(spark: SparkSession, base_dir: str, group: str = SONG_GROU
 def topic_lag(spark: SparkSession, base_dir: str, topic_name: str = SONG_TOPIC) -> DataFrame:
     """Per group and partition: committed position, end of the log and unread messages.
 
-    Commits are reduced to one row per group and partition, a table bounded
-    by groups times partitions, which is broadcast to count the unread
-    messages of each partition of the log.
+    Every message is counted once, by how many committed positions of its
+    partition it has passed; a group's unread messages are then sums of these
+    counts.  Only the positions, at most one per group and partition, are broadcast.
     """
     msgs = tables.read_messages(spark, base_dir).select("partition", "offset")
     commits = tables.read_commits(spark, base_dir).where(F.col("topic") == topic_name)
     latest = (commits.groupBy("group_id", "partition")
               .agg(F.max_by(F.col("committed_offset"), F.struct("committed_at", "committed_offset")).alias("committed")))
-    parts = msgs.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    # Consumer groups are few; their names are expanded onto every partition of the log.
-    group_ids = [r[0] for r in commits.select("group_id").distinct().orderBy("group_id").collect()]
-    if not group_ids:
-        return msgs.sparkSession.createDataFrame(
-            [], "group_id string, partition int, committed bigint, end_offset bigint, pending bigint")
-    pairs = parts.select("partition", F.explode(F.array(*[F.lit(g) for g in group_ids])).alias("group_id"))
-    positions = pairs.join(latest, ["group_id", "partition"], "left")
-    pending = (msgs.join(F.broadcast(positions.select("group_id", "partition", "committed")), "partition")
-               .where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed")))
-               .groupBy("group_id", "partition").agg(F.count("*").alias("pending")))
-    return (positions.join(parts, "partition")
-            .join(pending, ["group_id", "partition"], "left")
+    marks = latest.groupBy("partition").agg(F.sort_array(F.collect_set("committed")).alias("marks"))
+    passed = F.size(F.filter("marks", lambda mark: mark <= F.col("offset")))
+    counts = (msgs.join(F.broadcast(marks), "partition", "left")
+              .withColumn("marks", F.coalesce("marks", F.array().cast("array<bigint>"))).groupBy("partition", "marks", passed.alias("passed"))
+              .agg(F.count("*").alias("n"), F.max("offset").alias("last")))
+    parts = counts.groupBy("partition", "marks").agg(
+        (F.max("last") + 1).alias("end_offset"), F.collect_list(F.struct("passed", "n")).alias("counts"))
+    groups = commits.select(F.collect_set("group_id")).scalar()
+    place = F.coalesce(F.array_position("marks", F.col("committed")), F.lit(0))
+    unread = F.aggregate(F.filter("counts", lambda c: c["passed"] >= place), F.lit(0).cast("bigint"),
+                         lambda total, c: total + c["n"])
+    return (parts.withColumn("groups", groups).withColumn("group_id", F.explode("groups"))
+            .join(latest, ["group_id", "partition"], "left")
             .select("group_id", "partition", F.col("committed").cast("bigint"), F.col("end_offset").cast("bigint"),
-                    F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending")))
+                    unread.alias("pending")))
 
 
 # ---------------------------------------------------------------- topic profiles

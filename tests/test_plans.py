@@ -60,3 +60,18 @@ def test_windows_are_partitioned(spark, sf001):
 def test_the_window_check_sees_a_global_window(spark, sf001):
     specs = window_partition_specs(job("top_playlisted_tracks")(spark, sf001))
     assert specs and not all(specs)
+
+
+def test_lag_of_groups_with_and_without_commits(spark, scratch):
+    from builders import T0, messages_df
+
+    from rillet.plans import land
+    from rillet.sources.tables import COMMIT_SCHEMA
+    later = T0.replace(minute=30)
+    commits = [("g", "songs-feed", 0, 2, later, None), ("g", "songs-feed", 0, 9, T0, None), ("h", "songs-feed", 0, 5, T0, None),
+               ("h", "songs-feed", 1, 99, T0, None), ("old", "other", 0, 0, T0, None)]
+    spark.createDataFrame(commits, COMMIT_SCHEMA).write.parquet(f"{scratch}/consumer_offsets.parquet")
+    messages_df(spark, [(0, 1, []), (0, 2, []), (0, 4, []), (0, 7, []), (1, 3, []), (2, 0, [])]).write.parquet(f"{scratch}/topic_messages.parquet")
+    assert {tuple(r) for r in land.topic_lag(spark, scratch).collect()} == {
+        ("g", 0, 2, 8, 3), ("h", 0, 5, 8, 1), ("g", 1, None, 4, 1), ("h", 1, 99, 4, 0),
+        ("g", 2, None, 1, 1), ("h", 2, None, 1, 1)}
