@@ -2,8 +2,9 @@
 
 Tokens are summed per cell (source, language, topic).  Each sweep scales the cells so that one
 dimension after the other meets its target shares, until all do.  A document is then kept with its
-cell's fitted share over its present share, scaled so that the most wanted cell is kept whole; the
-expected token shares of the kept documents are the fitted ones.
+cell's fitted share over its present share, scaled to the size of the mix; the expected token shares of
+the kept documents are the fitted ones.  Cells that hold too little for that size are kept whole.  How
+much they count for the size is bounded by their own tokens, so a stray document cannot shrink the mix.
 
 All steps are DataFrame expressions.  The sums are partially aggregated, so a source with a third of
 all documents costs no more than another.
@@ -19,6 +20,8 @@ from rillet.llm.frames import stored, whole_text
 DIMENSIONS = ("source", "lang", "topic")
 TEMPERS = {"source": 0.8, "lang": 0.9, "topic": 1.0}
 SWEEPS, MOST_SWEEPS, CLOSE = 4, 40, 1e-4
+UNMET = 0.01
+TEMPERED_BUDGET = 0.8
 BROADCAST_CELLS = 100_000
 
 
@@ -72,13 +75,36 @@ def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             return cells
 
 
+def whole_ratio(fitted: DataFrame, budget: float) -> float:
+    """The ratio of `share` to `tokens` from which on a cell is kept whole.
+
+    It is the least that leaves unmet, on average over the present tokens, UNMET of what their cells
+    should give.  If that keeps less than `budget` of the tokens, it is lowered until they are kept.
+    """
+    ranked = Window.partitionBy(F.lit(1)).orderBy(F.desc("ratio"), *DIMENSIONS)
+    everything = Window.partitionBy(F.lit(1))
+    cells = fitted.where("share > 0").withColumn("ratio", F.col("share") / F.col("tokens")).select(
+        "tokens", F.sum("tokens").over(everything).alias("total"), F.sum("tokens").over(ranked).alias("whole"),
+        F.sum(F.col("tokens") / F.col("ratio")).over(ranked).alias("held"),
+        F.sum("share").over(ranked.rowsBetween(0, Window.unboundedFollowing)).alias("rest"))
+    # Both sums are piecewise linear in the ratio (or its inverse), so their bounds are a maximum over the cells.
+    before = F.col("whole") - F.col("tokens")
+    met, size = cells.agg(F.max((F.col("whole") - UNMET * F.col("total")) / F.col("held")),
+                          F.max((budget * F.col("total") - before) / F.col("rest"))).first()
+    if met is None:
+        return 1.0
+    return min(met, 1 / size) if size > 0 else met
+
+
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, doc_id: str = "doc_id", text: str = "text",
-        source: str = "source", lang: str = "lang", topic: Column | None = None, seed: int = 0) -> DataFrame:
+        source: str = "source", lang: str = "lang", topic: Column | None = None, seed: int = 0,
+        budget: float | None = None) -> DataFrame:
     """Decide for every document whether it goes into the mix.
 
     Returns `doc` (the input row as a struct, so its column names cannot clash), source, lang, topic,
     tokens, probability and kept.  Without targets each dimension's present token sums are tempered by
-    TEMPERS.  Null sources and languages form a value of their own, the empty string; null texts count
+    TEMPERS.  `budget` is the least part of the wanted cells' tokens to keep, also where the targets can
+    then only be approached: TEMPERED_BUDGET without targets, else none.  Null sources and languages form a value of their own, the empty string; null texts count
     as empty and weigh one token.  The draw depends on the id and the seed only (on the text where the
     id is null), so a repeated run keeps the same documents.  An empty table gives an empty result.
     """
@@ -91,11 +117,12 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, doc_id: st
         F.when(F.col(doc_id).isNull(), F.xxhash64(body, F.lit(seed)))
         .otherwise(F.xxhash64(F.col(doc_id), F.lit(seed))).alias("draw"))
     cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix-sums")
+    if budget is None:
+        budget = 0.0 if targets else TEMPERED_BUDGET
     targets = targets or {name: tempered_targets(cells, name, power) for name, power in TEMPERS.items()}
     ratio = F.col("share") / F.col("tokens")
     fitted = fitted_cells(cells, targets)
-    most = fitted.agg(F.max(ratio)).first()[0] or 1.0
-    chances = fitted.select(*DIMENSIONS, (ratio / F.lit(most)).alias("probability"))
+    chances = fitted.select(*DIMENSIONS, F.least(ratio / F.lit(whole_ratio(fitted, budget)), F.lit(1.0)).alias("probability"))
     # Cells are few; beyond a bound the join shuffles instead, with the same result.
     if fitted.count() <= BROADCAST_CELLS:
         chances = F.broadcast(chances)

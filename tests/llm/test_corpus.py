@@ -103,6 +103,28 @@ def test_mix_meets_its_targets(spark):
     assert np.allclose(kept.groupby("lang").size() / len(kept), 0.5, atol=0.02)
 
 
+def test_a_rare_source_hardly_moves_the_size_of_the_mix(spark):
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.lit("one two three").alias("text"),
+        F.when(F.col("id") % 3 == 0, "small").otherwise("big").alias("source"), F.lit("en").alias("lang"))
+    stray = spark.createDataFrame([(-1, "one two three", "rare", "en")], docs.schema)
+    wishes = {"source": spark.createDataFrame([("big", 0.5), ("small", 0.4), ("rare", 0.1)], "source string, wish double")}
+    for targets in (None, wishes):
+        before = mixing.mix(docs, targets).where("kept").count()
+        after = mixing.mix(docs.unionByName(stray), targets).where("kept")
+        assert before > 20_000 and abs(after.count() - before) < 300
+        assert after.where("source = 'rare'").count() == 1
+
+
+def test_many_rare_sources_leave_the_budget(spark):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), F.lit("en").alias("lang"),
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("s"), F.col("id"))).otherwise("big").alias("source"))
+    mixed = mixing.mix(docs)
+    assert abs(mixed.where("kept").count() - 16_000) < 300
+    assert mixed.where("source <> 'big' AND NOT kept").count() == 0
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None, None), (1, "a", None, "en"), (1, "a", None, "en")],
                                  "doc_id long, text string, source string, lang string")
