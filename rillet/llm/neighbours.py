@@ -6,7 +6,9 @@ each of several tables.  A query probes the signed axes it is nearest to; all ve
 compared with it exactly, in matrix products of bounded size.
 
 Largest inner product becomes smallest angle by one extra coordinate that lifts every vector to the
-length of the longest one, so vectors of any length can be searched.
+length of the longest one of about its length, so a few long vectors do not make all others look alike.
+Lengths that few vectors have are compared with every query, and so are all vectors with a query that
+found too few.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from rillet.llm.frames import stored
 
 BLOCK_ROWS = 20_000
 QUERY_ROWS = 5_000
+FEW_ROWS = 1_000
+FILED = "tab int, axis int, vec_id long, vector array<double>"
 
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -44,8 +48,11 @@ def signed_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-heights, axis=1, kind="stable")[:, :probes]
 
 
-def _filed(longest: float, tables: int, probes: int):
-    """Give each vector its (tab, axis) addresses; `probes` is 1 for stored vectors."""
+def _filed(longest: dict[int, float] | None, tables: int, probes: int):
+    """Give each vector its (tab, axis) addresses.
+
+    `longest` holds the greatest length in each range of lengths for stored vectors, None for queries.
+    """
     def filed(batches):
         for batch in batches:
             if batch.num_rows == 0:
@@ -54,9 +61,10 @@ def _filed(longest: float, tables: int, probes: int):
             room = 1 << int(vectors.shape[1]).bit_length()
             lifted = np.zeros((len(vectors), room))
             norms = np.linalg.norm(vectors, axis=1)
-            if probes == 1:
-                lifted[:, :vectors.shape[1]] = vectors / longest
-                lifted[:, -1] = np.sqrt(np.maximum(0.0, 1 - (norms / longest) ** 2))
+            if longest is not None:
+                most = np.array([longest[at] for at in batch["lengths"].to_pylist()])
+                lifted[:, :vectors.shape[1]] = vectors / most[:, None]
+                lifted[:, -1] = np.sqrt(np.maximum(0.0, 1 - (norms / most) ** 2))
             else:
                 lifted[:, :vectors.shape[1]] = vectors / norms[:, None]
             for table in range(tables):
@@ -110,21 +118,8 @@ def usable_vectors(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
             .where(F.col("vec_id").isNotNull() & finite & F.exists(value, lambda x: x != 0)))
 
 
-def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
-                       vector: str = "embedding", tables: int = 8, probes: int = 32) -> DataFrame:
-    """The k vectors of `base` with the largest inner product found for each query.
-
-    Returns query_id, rank (from 1), vec_id, score (the inner product in double precision); ties go to
-    the smaller vec_id, and a query never finds its own id.  Vectors that are null, empty, zero or hold
-    a null or non-finite number take no part, nor do rows without an id.  All vectors must have one
-    length.  More tables or probes find more of the true neighbours at more comparisons.
-    """
-    data, asked = usable_vectors(base, vec_id, vector), usable_vectors(queries, vec_id, vector)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    longest = data.agg(F.max(norm)).first()[0] or 1.0
-    kind = "tab int, axis int, vec_id long, vector array<double>"
-    filed = stored(data.mapInArrow(_filed(longest, tables, 1), kind), "filed-vectors")
-    probing = stored(asked.mapInArrow(_filed(longest, tables, probes), kind), "probing-queries")
+def compared(filed: DataFrame, probing: DataFrame, k: int) -> DataFrame:
+    """The k best (query_id, vec_id, score) of each query and address, each pair once."""
     # An axis with many vectors or queries is split into blocks; every block of one meets each of the other.
     loads = (filed.groupBy("tab", "axis").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
              .join(probing.groupBy("tab", "axis").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("turns")),
@@ -134,9 +129,47 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20, vec_id:
     left = filed.join(loads, ["tab", "axis"]).withColumn("part", place).withColumn("turn", every["turns"])
     right = probing.join(loads.toDF(*loads.columns), ["tab", "axis"]).withColumn("turn", turn).withColumn("part", every["parts"])
     group = ["tab", "axis", "part", "turn"]
-    found = (left.groupBy(*group).cogroup(right.groupBy(*group))
-             .applyInArrow(_match(k), "query_id long, vec_id long, score double")
-             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+    return (left.groupBy(*group).cogroup(right.groupBy(*group))
+            .applyInArrow(_match(k), "query_id long, vec_id long, score double")
+            .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+
+
+def together(vectors: DataFrame) -> DataFrame:
+    """All vectors under one address of its own, where each meets every query."""
+    return vectors.select(F.lit(-1).alias("tab"), F.lit(0).alias("axis"), "vec_id", "vector")
+
+
+def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
+                       vector: str = "embedding", tables: int = 8, probes: int = 32) -> DataFrame:
+    """The k vectors of `base` with the largest inner product found for each query.
+
+    Returns query_id, rank (from 1), vec_id, score (the inner product in double precision); ties go to
+    the smaller vec_id, and a query never finds its own id.  With fewer than k candidates a query gets
+    them all.  Vectors that are null, empty, zero or hold a null or non-finite number take no part, nor
+    do rows without an id.  All vectors must have one length.  More tables or probes find more of the
+    true neighbours at more comparisons.
+    """
+    data, asked = usable_vectors(base, vec_id, vector), usable_vectors(queries, vec_id, vector)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    # Four ranges for each doubling of the length; halves keep lengths of about a power of two together.
+    data = data.withColumn("norm", norm).withColumn(
+        "lengths", F.coalesce(F.floor(F.log2("norm") * 4 + 0.5).cast("int"), F.lit(-(1 << 31))))
+    ranges = data.groupBy("lengths").agg(F.max("norm").alias("longest"), F.count("*").alias("members")).collect()
+    few = [r.lengths for r in ranges if r.members <= max(k, FEW_ROWS)]
+    longest = {r.lengths: r.longest or 1.0 for r in ranges}
+    filed = data.where(~F.col("lengths").isin(few)).mapInArrow(_filed(longest, tables, 1), FILED)
+    probing = asked.mapInArrow(_filed(None, tables, probes), FILED)
+    if few:
+        filed = filed.unionByName(together(data.where(F.col("lengths").isin(few))))
+        probing = probing.unionByName(together(asked))
+    found = compared(stored(filed, "filed-vectors"), stored(probing, "probing-queries"), k)
+    if len(few) < len(ranges):
+        found = stored(found, "found-neighbours")
+        enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
+        lacking = stored(asked.join(enough, "vec_id", "left_anti"), "lacking-queries")
+        if not lacking.isEmpty():
+            found = (found.unionByName(compared(together(data), together(lacking), k))
+                     .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -148,6 +148,34 @@ def test_nearest_neighbours_find_nine_in_ten(spark):
     assert found["query_id"].nunique() == 30 and hits >= 270
 
 
+@pytest.mark.parametrize("few", [0, neighbours.FEW_ROWS])
+def test_one_very_long_vector_hides_no_others(spark, monkeypatch, few):
+    monkeypatch.setattr(neighbours, "FEW_ROWS", few)
+    random = np.random.default_rng(6)
+    vectors = np.repeat(random.normal(size=(30, 24)), 20, axis=0) + 0.3 * random.normal(size=(600, 24))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 100
+    base = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(base, base.where("vec_id % 20 = 0"), k=10, probes=4).toPandas()
+    products = vectors @ vectors.T
+    hits = sum(len({i for i in np.argsort(-products[query]) if i != query and products[query][i] >= least} & set(part["vec_id"]))
+               for query, part in found.groupby("query_id")
+               for least in [np.sort(np.delete(products[query], query))[-10]])
+    assert len(found) == 300 and hits >= 270
+
+
+def test_queries_get_all_candidates_if_there_are_few(spark, monkeypatch):
+    vectors = np.random.default_rng(7).normal(size=(15, 64))
+    base = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(base, base, k=20).count() == 15 * 14
+    # All stored vectors lie on the far side of the query, so no axis is shared.
+    monkeypatch.setattr(neighbours, "FEW_ROWS", 0)
+    same = spark.range(60).selectExpr("id AS vec_id", "array(1D, 0D, 0D, 0D) AS embedding")
+    away = spark.createDataFrame([(99, [-1.0, 0.0, 0.0, 0.0])], same.schema)
+    found = neighbours.nearest_neighbours(same, away, k=5, probes=1).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [0, 1, 2, 3, 4]
+
+
 def test_ties_go_to_smaller_ids(spark):
     base = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(50)], "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(base, base.where("vec_id = 3"), k=5).orderBy("rank").collect()
