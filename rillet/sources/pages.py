@@ -80,14 +80,15 @@ def fetch_pages(playlists: DataFrame, fetch: Fetch, url_col: str | None = None)
     Without ``url_col`` the first address is built from the playlist id.
     """
     first = F.col(url_col) if url_col else playlist_first_url(F.col("playlist_id"))
-    seeds = playlists.select("playlist_id", first.alias("first_url"))
+    # A small table is a single split; a stated number of partitions also keeps them from being joined again.
+    tasks = int(playlists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seeds = playlists.select("playlist_id", first.alias("first_url")).repartition(tasks, "playlist_id")
 
     def fetch_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
             for pid, url in zip(frame["playlist_id"], frame["first_url"]):
-                rows.extend(walk_playlist(pid, first_page_url(url), fetch))
-            yield pd.DataFrame(rows, columns=[f.name for f in PAGE_SCHEMA.fields])
+                for row in walk_playlist(pid, first_page_url(url), fetch):
+                    yield pd.DataFrame([row], columns=[f.name for f in PAGE_SCHEMA.fields])
 
     return seeds.mapInPandas(fetch_batches, PAGE_SCHEMA)
 

@@ -48,6 +48,15 @@ def test_next_cycle_is_not_followed_forever(spark):
     assert pages.fetch_pages(seeds, fetch).count() == 1
 
 
+def test_playlists_of_one_split_are_fetched_by_many_tasks(spark):
+    def fetch(url):
+        return (404, None) if "/p7/" in url else (200, {"next": None, "items": [], "total": 0})
+    seeds = spark.range(0, 40, 1, 1).select(F.concat(F.lit("p"), "id").alias("playlist_id"))
+    got = pages.fetch_pages(seeds, fetch).select("playlist_id", "status", F.spark_partition_id().alias("task")).collect()
+    assert len(got) == 40 and [r.playlist_id for r in got if r.status == 404] == ["p7"]
+    assert len({r.task for r in got}) > 4
+
+
 def test_saved_replies_read_back_with_the_page_schema(spark, scratch):
     fetch, _ = fake_api({"p": [(200, ["a", "b"])]})
     rows = list(pages.walk_playlist("p", "https://api.music.example/v1/playlists/p/tracks?offset=0&limit=100", fetch))
