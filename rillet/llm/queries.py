@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, lines, mixing, near_dedup, neighbours, passages, pieces, quality, sharding, strings
+from rillet.llm import (exact_dedup, extraction, lines, mixing, near_dedup, neighbours, passages, pieces, quality,
+                        sharding, strings, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every document that say what an earlier line said."""
     return lines.repeated_lines(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_text(table(spark, folder, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place on the eight leading components, each scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"), components=8)
