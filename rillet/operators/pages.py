@@ -8,12 +8,17 @@ so the Parquet scan reads only those leaves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 OK = 200
 # Columns that identify one logged reply, except for rare replies that differ in other columns only.
 REPLY_KEY = ["playlist_id", "page_no", "fetched_at", "status"]
+# So many keys logged more than once are looked up by filters; more are joined.
+LISTED_KEYS = 500
 # Fields of a song as the producer sends it, in message order.
 SONG_FIELDS = ["id", "name", "artists", "album", "album_id", "duration_ms", "external_url", "artist_ids",
                "release_date", "track_number", "disc_number", "explicit", "popularity", "uri"]
@@ -37,19 +42,39 @@ def distinct_ok_replies(pages: DataFrame, fields: dict[str, str], extra: tuple =
     """Status-200 replies with items, each distinct logged row once, items cut to ``fields``.
 
     Rows are the same only when equal in every column, ``items`` included.
-    Comparing whole rows would read and shuffle every leaf, so keys logged more
-    than once are found on the narrow columns first; only their rows are
-    compared whole, and all other rows pass without a shuffle of their items.
+    Keys logged more than once are found on the narrow columns first; only their
+    rows are read and compared whole.  Up to ``LISTED_KEYS`` such keys become
+    filters, whose fetch times let the scan skip row groups and pages without
+    any of them; a log without repeated keys is read once, cut to ``fields``.
     """
     good = pages.where((F.col("status") == OK) & F.col("items").isNotNull())
     repeated = (pages.where(F.col("status") == OK).groupBy(*REPLY_KEY).agg(F.count("*").alias("n"))
                 .where("n > 1").select(*REPLY_KEY))
     wanted = [*REPLY_KEY, *extra, item_arrays(fields).alias("items")]
+    listed = repeated.limit(LISTED_KEYS + 1).collect()
+    if not listed:
+        return good.select(*wanted)
+    if len(listed) <= LISTED_KEYS:
+        times, keys = _key_filters(pages, listed)
+        once, several = good.where(~keys), good.where(times & keys)
+    else:
+        once, several = (good.join(repeated, REPLY_KEY, how) for how in ("left_anti", "left_semi"))
     whole_row = F.sha2(F.to_json(F.struct(*pages.columns), {"ignoreNullFields": "false"}), 256)
-    once = good.join(repeated, REPLY_KEY, "left_anti").select(*wanted)
-    several = (good.join(repeated, REPLY_KEY, "left_semi").select(*wanted, whole_row.alias("whole_row"))
+    several = (several.select(*wanted, whole_row.alias("whole_row"))
                .dropDuplicates([*REPLY_KEY, "whole_row"]).drop("whole_row"))
-    return once.unionByName(several)
+    return once.select(*wanted).unionByName(several)
+
+
+def _key_filters(pages: DataFrame, listed: list[Row]) -> tuple[Column, Column]:
+    """Filters for replies with the fetch times, and with the whole keys, of the listed ones."""
+    def literal(row, name):
+        return F.lit(str(row[name])).cast(pages.schema[name].dataType).alias(name)
+
+    keys = F.struct(*REPLY_KEY).isin([F.struct(*(literal(row, name) for name in REPLY_KEY)) for row in listed])
+    # The scan takes short value lists as they are, but only the range of longer ones.
+    times = [F.col("fetched_at").isin([literal(row, "fetched_at") for row in listed[i:i + 10]])
+             for i in range(0, len(listed), 10)]
+    return functools.reduce(operator.or_, times), keys
 
 
 def explode_items(replies: DataFrame, keep: list[str] | None = None) -> DataFrame:

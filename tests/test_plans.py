@@ -2,8 +2,12 @@
 
 import json
 
+import pytest
+from builders import page, pages_df, track
 from registry import job
 
+from rillet.operators import pages
+
 PLAIN_JOBS = ["available_tracks", "flatten_tracks", "unlanded_songs", "first_arrival_per_key", "staged_song_rows",
               "merge_change_counts", "landing_stats_per_message", "late_messages", "top_playlisted_tracks"]
 
@@ -31,13 +35,27 @@ def scan_schemas(df):
 
 
 def test_scans_read_only_needed_leaves(spark, sf001):
-    """Of the four scans only one reads whole rows: the one comparing replies whose key was logged twice."""
+    """Only the scan that compares repeated replies reads whole rows, and it skips what their fetch times rule out."""
     thin = "struct<playlist_id:string,page_no:int,status:int,fetched_at:timestamp_ntz,items:array<struct<"
-    first, *others = scan_schemas(job("available_tracks")(spark, sf001))
-    assert first == thin + "track:struct<id:string>>>>"
-    whole = [schema for schema in others if "url:string" in schema]
-    assert len(others) == 3 and len(whole) == 1
-    assert all(schema.count("struct<") <= 3 for schema in others if schema not in whole), others
+    items = job("available_tracks")(spark, sf001)
+    first, second = scan_schemas(items)
+    assert first == thin + "track:struct<id:string>>>>" and "url:string" in second
+    assert any("In(fetched_at, [" in line for line in plan_of(items).splitlines() if "url:string" in line)
+
+
+def test_a_log_without_repeats_is_read_once(spark, scratch):
+    pages_df(spark, [page("p", 0, tracks=[track("a")])]).write.parquet(f"{scratch}/playlist_pages.parquet")
+    assert len(scan_schemas(job("available_tracks")(spark, scratch))) == 1
+
+
+@pytest.mark.parametrize("listed", [0, 500])
+def test_replies_count_once_unless_any_item_differs(spark, monkeypatch, listed):
+    monkeypatch.setattr(pages, "LISTED_KEYS", listed)
+    same, other = page("p", 0, tracks=[track("a")]), page("p", 0, tracks=[track("a", popularity=9)])
+    log = pages_df(spark, [same, same, other, page("p", 0, tracks=[track("a")], fetched=1), page("q", 0, tracks=[track("a")]),
+                           page("q", 1, status=500), page("q", 1, status=500)])
+    rows = pages.distinct_ok_replies(log, {"track_id": "track.id"}).collect()
+    assert sorted(r.playlist_id for r in rows) == ["p", "p", "p", "q"]
 
 
 def test_filters_reach_the_scan(spark, sf001):
