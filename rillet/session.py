@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,3 +69,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one job's files."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/rillet/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that is read several times to the work folder, and read it back from there.
+
+    This cuts its lineage, so a lost executor costs a reread instead of the whole history.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
