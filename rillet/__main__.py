@@ -15,11 +15,12 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from rillet.plans import catalogue, land, load, pipeline, produce, sketches
+from rillet.plans import catalogue, charts, land, load, pipeline, produce, recordings, sketches, staging_feed
 from rillet.session import build_session
 from rillet.streaming import activity, paced, pages, queries
 
-MODULES = [produce, land, load, catalogue, sketches, queries, pages, paced, activity, pipeline]
+MODULES = [produce, land, load, catalogue, charts, recordings, staging_feed, sketches, queries, pages, paced, activity,
+           pipeline]
 
 
 def _is_report(module, name: str) -> bool:

@@ -9,7 +9,7 @@ one group whose members' artist lists are collected as aligned pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import (field_absent, field_flag, field_json_null, field_text, field_text_list,
@@ -62,17 +62,25 @@ def duplicate_groups(named: DataFrame) -> DataFrame:
     large share of all records reaches the second aggregation as one row per
     distinct pair; the repeats are restored with ``array_repeat``.
     """
-    pair = F.when(F.col("artists").isNotNull(), F.struct("artists", "artist_ids")).alias("pair")
-    per_pair = named.groupBy(*GROUP_FIELDS, pair).agg(F.count("*").alias("n"))
     counted = F.when(F.col("pair").isNotNull(), F.struct("pair", "n"))
-    groups = per_pair.groupBy(*GROUP_FIELDS).agg(F.sum("n").alias("members"),
-                                                F.sort_array(F.collect_list(counted)).alias("counted"))
-    pairs = F.flatten(F.transform("counted", lambda c: F.array_repeat(c["pair"], c["n"].cast("int"))))
-    return groups.select(*GROUP_FIELDS, F.col("members").cast("bigint").alias("members"), pairs.alias("pairs"))
+    groups = pair_counts(named).groupBy(*GROUP_FIELDS).agg(F.sum("n").alias("members"),
+                                                           F.collect_list(counted).alias("counted"))
+    return groups.select(*GROUP_FIELDS, F.col("members").cast("bigint").alias("members"), repeated_pairs("counted").alias("pairs"))
+
+
+def pair_counts(named: DataFrame, extra: tuple = ()) -> DataFrame:
+    """How often (``n``) each group holds each ``pair`` of artist lists, by the ``extra`` columns too."""
+    pair = F.when(F.col("artists").isNotNull(), F.struct("artists", "artist_ids")).alias("pair")
+    return named.groupBy(*extra, *GROUP_FIELDS, pair).agg(F.count("*").alias("n"))
+
+
+def repeated_pairs(counted: Column | str) -> Column:
+    """The pairs of an array of ``(pair, n)``, sorted, each as often as counted."""
+    return F.flatten(F.transform(F.sort_array(counted), lambda c: F.array_repeat(c["pair"], c["n"].cast("int"))))
 
 
-def staged_rows(groups: DataFrame, year_only: str = "pad", style: str = "json") -> DataFrame:
-    """The staging table: thirteen columns with artist texts and normalised dates.
+def staged_rows(groups: DataFrame, year_only: str = "pad", style: str = "json", keep: tuple = ()) -> DataFrame:
+    """The staging table: thirteen columns with artist texts and normalised dates, after those in ``keep``.
 
     ``style="json"`` stores each member's list as compact JSON joined by
     ``', '``; ``style="flat"`` joins every name of every member instead.
@@ -81,7 +89,7 @@ def staged_rows(groups: DataFrame, year_only: str = "pad", style: str = "json")
         raise ValueError("style must be 'json' or 'flat'")
     render = lists_as_json_text if style == "json" else lists_as_flat_text
     return groups.select(
-        "name",
+        *keep, "name",
         render(F.transform("pairs", lambda p: p["artists"])).alias("artists"),
         "album", "album_id", "duration_ms", "external_url",
         render(F.transform("pairs", lambda p: p["artist_ids"])).alias("artist_ids"),

@@ -15,7 +15,7 @@ from rillet.operators.pages import FLAT_SONG_PATHS, OK, explode_items, flat_song
 from rillet.operators.records import unbatch, with_keys
 from rillet.plans.load import DEFAULT_NOW, load_songs, working_table
 from rillet.plans.produce import available_items
-from rillet.session import scratch_path
+from rillet.session import scratch_path, write_once
 from rillet.sources import song_table, tables
 from rillet.sources.tables import SONG_DATA_COLUMNS, SONG_TABLE_SCHEMA
 
@@ -138,6 +138,47 @@ def landing_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return compact_store(spark, tables.read_landed_objects(spark, base_dir), scratch_path(spark, "compacted")).objects
 
 
+def restore_records(objects: DataFrame, pages: DataFrame) -> DataFrame:
+    """``path, key, record`` for every object of a key without any stored body.
+
+    The record is the song as JSON from the latest reply that holds an available track with this key, or NULL.
+    Ties go to the largest playlist id, page and place in the page.
+    """
+    keyed = objects.select("path", key_from_path("path").alias("key"), "body")
+    empty = F.every(F.coalesce(F.col("body") == "", F.lit(False)))
+    broken = keyed.groupBy("key").agg(empty.alias("empty"), F.collect_list("path").alias("paths")).where("empty").drop("empty")
+    order = ["fetched_at", "playlist_id", "page_no"]
+    items = explode_items(pages.where((F.col("status") == OK) & F.col("items").isNotNull())
+                          .select(*order, item_arrays(FLAT_SONG_PATHS).alias("items")), order)
+    found = (items.where(is_available(F.col("id"))).withColumn("key", F.substring_index("uri", ":", -1))
+             .join(broken.select("key"), "key", "left_semi")
+             .select("key", *order, "item_pos", to_json_text(F.struct(*flat_song_columns())).alias("record"))
+             .groupBy("key").agg(F.max(F.struct(*order, "item_pos", "record"))["record"].alias("record")))
+    return broken.join(found, "key", "left").select(F.explode("paths").alias("path"), "key", "record")
+
+
+def restore_store(spark: SparkSession, objects: DataFrame, pages: DataFrame, root: str, now=DEFAULT_NOW) -> DataFrame:
+    """Write the landing store with its empty objects refilled under ``root``; the restored rows as stored.
+
+    All other objects, and those no reply can restore, are written as they are.
+    """
+    restored = write_once(restore_records(objects, pages), "restored-objects")
+    filled = F.col("record").isNotNull()
+    body = F.coalesce("record", "body")
+    fresh = restored.where(filled).select("path", "record").distinct()
+    (objects.join(fresh, "path", "left")
+     .select("path", body.alias("body"), F.when(filled, F.octet_length(body).cast("bigint")).otherwise(F.col("size")).alias("size"),
+             F.when(filled, now_literal(now)).otherwise(F.col("last_modified")).alias("last_modified"))
+     .write.parquet(f"{root}/objects"))
+    return restored
+
+
+def restore_empty_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refill landed objects that interrupted uploads left empty; what was written to each of them."""
+    return restore_store(spark, tables.read_landed_objects(spark, base_dir), tables.read_pages(spark, base_dir),
+                         scratch_path(spark, "restored"))
+
+
 # ---------------------------------------------------------------- reports
 
 def snapshot_counts(pages: DataFrame) -> tuple[DataFrame, DataFrame]:

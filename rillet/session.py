@@ -79,3 +79,13 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished_folders(spark: SparkSession, root: str, last: str) -> list[str]:
+    """The folders under ``root`` whose subfolder ``last`` was written completely."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(root)):
+        return []
+    folders = sorted(status.getPath().toString() for status in fs.listStatus(path(root)))
+    return [folder for folder in folders if fs.exists(path(f"{folder}/{last}/_SUCCESS"))]

@@ -100,6 +100,15 @@ SONG_TABLE_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
 
+SONG_VERSION_SCHEMA = T.StructType([
+    T.StructField("uri", T.StringType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("artist_ids", T.ArrayType(T.StringType())),
+    T.StructField("duration_ms", T.LongType()),
+    T.StructField("popularity", T.LongType()),
+])
+
 SCHEMAS = {
     "playlists": PLAYLIST_SCHEMA,
     "playlist_pages": PAGE_SCHEMA,
@@ -107,6 +116,7 @@ SCHEMAS = {
     "topic_messages": MESSAGE_SCHEMA,
     "landed_objects": LANDED_OBJECT_SCHEMA,
     "song_table": SONG_TABLE_SCHEMA,
+    "song_versions": SONG_VERSION_SCHEMA,
     "consumer_offsets": COMMIT_SCHEMA,
 }
 

@@ -9,7 +9,7 @@ import math
 
 import duckdb
 
-TABLES = ["playlists", "playlist_pages", "playlist_refetches", "topic_messages", "landed_objects", "song_table",
+TABLES = ["playlists", "playlist_pages", "playlist_refetches", "topic_messages", "landed_objects", "song_table", "song_versions",
           "consumer_offsets"]
 
 

@@ -1,6 +1,7 @@
 """Upkeep jobs and cross-stage reports on small hand-built tables."""
 
 import datetime as dt
+import json
 
 import pytest
 from builders import T0, messages_df, objects_df, page, pages_df, song, song_rows_df, track
@@ -69,6 +70,20 @@ def test_compaction_prefers_objects_with_a_body_and_reports_the_others(spark, sc
     assert {r.folded for r in again.objects.collect()} == {0}
 
 
+def test_empty_objects_get_their_song_from_the_latest_reply(spark, scratch):
+    log = pages_df(spark, [page("p", 0, tracks=[track("a", "old"), track("b")]), page("p", 0, tracks=[None, track("a", "new")], fetched=5),
+                           page("q", 1, tracks=[track("A", "other")], fetched=9), page("q", 0, status=500, fetched=9)])
+    store = objects_df(spark, [("s//a.json", ""), ("s/a.json.json", ""), ("s/b.json", ""), ("t/b.json", song("b")), ("s/gone.json", "")])
+    rows = catalogue.restore_store(spark, store, log, scratch).collect()
+    assert {r.path: r.record and json.loads(r.record)["name"] for r in rows} == {
+        "s//a.json": "new", "s/a.json.json": "new", "s/gone.json": None}
+    written = {r.path: (r.body, r.size, r.last_modified == T0) for r in spark.read.parquet(f"{scratch}/objects").collect()}
+    before = {r.path: (r.body, r.size, True) for r in store.collect()}
+    assert {path: written[path] for path in ("s/b.json", "t/b.json", "s/gone.json")} == {
+        path: before[path] for path in ("s/b.json", "t/b.json", "s/gone.json")}
+    assert len(written) == 5 and written["s//a.json"][0] == rows[0].record and not written["s//a.json"][2]
+
+
 def test_snapshot_changes_ignore_moves_and_incomplete_fetches(spark):
     a, b, c = track("a"), track("b"), track("c")
     before = pages_df(spark, [page("p", 0, tracks=[a, b]), page("p", 1, tracks=[c, None]), page("cut", 0, tracks=[a]),
