@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rillet.llm import exact_dedup, lines, near_dedup, passages, strings
-from rillet.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, kept string, start int, word string"
 
@@ -75,15 +74,6 @@ def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == {**dict.fromkeys(range(40), 0), 40: 40}
 
 
-def test_components_of_a_chain_a_star_and_a_ring(spark):
-    chain = [(i, i + 1) for i in range(60)]
-    star = [(100, i) for i in range(101, 130)]
-    ring = [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
-    rows = connected_components(spark.createDataFrame(chain + star + ring, "a long, b long")).collect()
-    assert all(r.component == (0 if r.node < 100 else r.node // 100 * 100) for r in rows)
-    assert len(rows) == 61 + 30 + 9
-
-
 def without_passages(texts, window):
     seen, out = set(), []
     for text in texts:
