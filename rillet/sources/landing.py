@@ -4,19 +4,17 @@ Two layouts are supported.  The table layout keeps one row per object
 (``path, body, size, last_modified``) in Parquet, appended to by each landing
 run; it scales to any number of keys.  The object layout writes one
 ``<key>.json`` file per key under a root folder, as an object store would
-hold them; it is listed by name only and read as semi-structured records.
+hold them; it is listed by name only, read as semi-structured records, and
+written by :mod:`rillet.sources.objects`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import urllib.parse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from rillet.functions import key_from_path, now_literal, object_location
 from rillet.sources.tables import LANDED_OBJECT_SCHEMA
 
@@ -61,39 +59,6 @@ def scan_object_records(spark: SparkSession, root: str) -> DataFrame:
             .json(root).select(F.input_file_name().alias("path"), "record"))
 
 
-def safe_file_key(key: str) -> str:
-    """A file name for a landing key that stays inside the root and is never hidden."""
-    quoted = urllib.parse.quote(key, safe="")
-    if quoted.startswith((".", "_")):
-        quoted = "%" + format(ord(quoted[0]), "02X") + quoted[1:]
-    return quoted
-
-
-def _write_objects(rows, root: str):
-    os.makedirs(root, exist_ok=True)
-    for row in rows:
-        name = safe_file_key(row["key"]) + ".json"
-        final = os.path.join(root, name)
-        if os.path.exists(final):
-            continue
-        tmp = os.path.join(root, f".{name}.tmp-{os.getpid()}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(row["record"])
-            fh.write("\n")
-        os.replace(tmp, final)
-
-
-def write_objects(records: DataFrame, root: str) -> None:
-    """Write each ``(key, record)`` as its own ``<key>.json`` under a local or mounted ``root``.
-
-    An existing object is never overwritten, and each file appears under its
-    final name only once complete.  Keys are percent-encoded so that no name
-    escapes the root or starts hidden.  Meant for modest key counts: the table
-    layout (:func:`append_store_rows`) is the scalable default.
-    """
-    records.select("key", "record").foreachPartition(lambda rows: _write_objects(rows, root))
-
-
 def store_rows(records: DataFrame, landed_at: dt.datetime | None = None) -> DataFrame:
     """Table-layout rows for landed ``(key, record)`` pairs."""
     when = landed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators import walk as W
-from rillet.sources import landing, pages
+from rillet.sources import landing, objects, pages
 
 
 def fake_api(chains):
@@ -73,8 +74,8 @@ def test_object_per_key_layout_stays_under_its_root(spark, scratch):
     # Made-up keys that would escape the folder or hide the file if written literally.
     recs = spark.createDataFrame([("_a", '{"id": "1", "extra": {"x": 1}}'), ("../b", '{"id": "2"}'),
                                   ("plain", '{"id": "3"}')], "key string, record string")
-    landing.write_objects(recs, root)
-    landing.write_objects(recs.where("key = 'plain'").withColumn("record", F.lit('{"id": "changed"}')), root)
+    objects.write_objects(recs, root)
+    objects.write_objects(recs.where("key = 'plain'").withColumn("record", F.lit('{"id": "changed"}')), root)
     names = sorted(os.listdir(root))
     assert len(names) == 3 and all(not n.startswith((".", "_")) and "/" not in n for n in names)
     keys = sorted(r.key for r in landing.list_object_keys(spark, root).collect())
@@ -85,6 +86,18 @@ def test_object_per_key_layout_stays_under_its_root(spark, scratch):
     assert values == {"1": '{"x":1}', "2": None, "3": None}
 
 
+def test_a_failed_write_leaves_no_objects(spark, scratch):
+    root = scratch.replace("file:", "") + "/objects"
+    good = spark.range(20).selectExpr("concat('k', id) AS key", "'{}' AS record")
+    bad = good.unionByName(spark.createDataFrame([("broken", None)], "key string, record string"))
+    with pytest.raises(Exception):
+        objects.write_objects(bad, root)
+    assert os.listdir(root) == []
+    objects.write_objects(good.unionByName(good).repartition(3), "file:" + root)
+    assert sorted(os.listdir(root)) == sorted(f"k{i}.json" for i in range(20))
+    objects.write_objects(good.limit(0), root)
+
+
 def test_missing_store_lists_nothing(spark, scratch):
     assert landing.list_object_keys(spark, scratch + "/absent").count() == 0
     assert landing.read_store_table(spark, scratch + "/absent").count() == 0

@@ -45,7 +45,7 @@ def test_flat_text_skips_missing_lists(spark):
 
 
 def test_listed_object_keys_equal_the_written_ones(spark, tmp_path):
-    from rillet.sources import landing
+    from rillet.sources import landing, objects
     keys = ["é x", "_a", "a+b", "plain"]
-    landing.write_objects(spark.createDataFrame([(k, "{}") for k in keys], "key string, record string"), str(tmp_path))
+    objects.write_objects(spark.createDataFrame([(k, "{}") for k in keys], "key string, record string"), str(tmp_path))
     assert sorted(r.key for r in landing.list_object_keys(spark, str(tmp_path)).collect()) == sorted(keys)
