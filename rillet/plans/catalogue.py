@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from rillet.operators.pages import FLAT_SONG_PATHS, OK, explode_items, flat_song
 from rillet.operators.records import unbatch, with_keys
 from rillet.plans.load import DEFAULT_NOW, load_songs, working_table
 from rillet.plans.produce import available_items
-from rillet.session import scratch_path, write_once
+from rillet.session import finished_folders, scratch_path, write_once
 from rillet.sources import song_table, tables
 from rillet.sources.tables import SONG_DATA_COLUMNS, SONG_TABLE_SCHEMA
 
@@ -76,29 +77,35 @@ VERSION_SCHEMA = T.StructType([*SONG_TABLE_SCHEMA.fields[:-1], T.StructField("va
 
 
 def load_with_history(spark: SparkSession, objects: DataFrame, table: str, root: str, history: str, now) -> None:
-    """Run the song table load and add the rows that it overwrites to the folder ``history``.
+    """Run the song table load and keep the rows that it overwrites in the folder ``history``.
 
-    A failed load leaves both as they were; if the history can't be written, the table goes back to the
-    version before.  Only ended versions are stored: the open ones are the song table itself.
+    Only ended versions are stored: the open ones are the song table itself.  They are written before the
+    load, under the name of the snapshot that it replaces, and count from the moment the table leaves that
+    snapshot.  A run may therefore stop anywhere: either both changes hold or none.
     """
     staged = staging.stage(objects).checkpoint(eager=True)
     ended = (matched_pairs(spark.table(table), staged).where(changed())
-             .select("t.*", now_literal(now).alias("valid_to")).withColumnRenamed("updated_at", "valid_from")
-             .checkpoint(eager=True))
-    before = song_table.table_location(spark, table)
+             .select("t.*", now_literal(now).alias("valid_to")).withColumnRenamed("updated_at", "valid_from"))
+    attempt = f"{_snapshot_name(spark, table)}~{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    ended.write.parquet(f"{history}/{attempt}/ended")
     load_songs(spark, None, table, root, now, staged=staged)
-    try:
-        ended.write.mode("append").parquet(history)
-    except Exception:
-        song_table.switch_location(spark, table, before)
-        raise
+
+
+def _snapshot_name(spark: SparkSession, table: str) -> str:
+    return song_table.table_location(spark, table).rstrip("/").rsplit("/", 1)[-1]
 
 
 def song_versions(spark: SparkSession, table: str, history: str) -> DataFrame:
     """Every version of every song: ended ones from the history, open ones from the song table."""
     current = spark.table(table).withColumnRenamed("updated_at", "valid_from").withColumn(
         "valid_to", F.lit(None).cast("timestamp_ntz"))
-    return current.unionByName(spark.read.schema(VERSION_SCHEMA).parquet(history)).select(*VERSION_SCHEMA.names)
+    # Of several attempts to replace one snapshot, the last one did.
+    replaced = {folder.rsplit("/", 1)[-1].split("~")[0]: folder for folder in finished_folders(spark, history, "ended")}
+    replaced.pop(_snapshot_name(spark, table), None)
+    if replaced:
+        ended = spark.read.schema(VERSION_SCHEMA).parquet(*[f"{folder}/ended" for folder in replaced.values()])
+        current = current.unionByName(ended)
+    return current.select(*VERSION_SCHEMA.names)
 
 
 def song_change_history(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from builders import T0, messages_df, objects_df, page, pages_df, song, song_rows_df, track
 
 from rillet.plans import catalogue
-from rillet.plans.load import working_table
+from rillet.plans.load import load_songs, working_table
 from rillet.sources import tables
 
 
@@ -50,6 +50,30 @@ def test_history_keeps_what_loads_replace(spark, folder, scratch):
         ("b", 1, days[1], "None"), ("x", 0, T0, "None")])
 
 
+@pytest.mark.parametrize("published", [False, True])
+def test_history_survives_a_stop_at_any_point(spark, folder, scratch, monkeypatch, published):
+    table, root = working_table(spark, folder(song_table=song_rows_df(spark, [row("a", "c:track:a", T0, 1)])))
+    store = objects_df(spark, [("s/a.json", song("a", "a", 2))])
+    day = T0 + dt.timedelta(days=1)
+
+    def stop(*args, **kwargs):
+        if published:
+            load_songs(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(catalogue, "load_songs", stop)
+    with pytest.raises(KeyboardInterrupt):
+        catalogue.load_with_history(spark, store, table, root, f"{scratch}/history", day)
+    monkeypatch.setattr(catalogue, "load_songs", load_songs)
+
+    def popularities():
+        return sorted((r.popularity, r.valid_to is None) for r in catalogue.song_versions(spark, table, f"{scratch}/history").collect())
+
+    assert popularities() == ([(1, False), (2, True)] if published else [(1, True)])
+    catalogue.load_with_history(spark, store, table, root, f"{scratch}/history", day)
+    assert popularities() == [(1, False), (2, True)]
+
+
 def test_refresh_takes_the_newest_named_track(spark, folder):
     stale, fresh, nameless = track("a", "old", popularity=1), track("a", "new", popularity=2), track("a", popularity=3)
     nameless["name"] = None
