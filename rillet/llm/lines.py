@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from rillet.llm.frames import stored, whole_text
 
 BINS = 1 << 14
+# More lines than any text can hold.
+LINES = 1 << 31
 
 
 def _words(line: Column) -> Column:
@@ -28,7 +30,18 @@ def _words(line: Column) -> Column:
 
 
 def _parts(text: Column) -> Column:
-    return F.split(text, r"\s+")
+    """The words of a text without line breaks, and some empty strings; splitting at one character is quickest."""
+    for blank in "\t\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, " ")
+
+
+def _doc(line: str) -> Column:
+    return F.expr(f"CAST({line} DIV {LINES} AS BIGINT)")
+
+
+def _line_no(line: str) -> Column:
+    return F.expr(f"CAST({line} % {LINES} AS INT)")
 
 
 def _bin(word: Column) -> Column:
@@ -41,7 +54,7 @@ def _rarity(texts: DataFrame) -> Column:
     Any fixed order keeps the join exact; this one puts the frequent words last.  The table has a fixed
     size, whatever the vocabulary.
     """
-    words = texts.select(F.explode(_parts(F.col("body"))).alias("word")).where("word <> ''")
+    words = texts.select(F.explode(_parts(F.replace("body", F.lit("\n"), F.lit(" ")))).alias("word")).where("word <> ''")
     counts = words.groupBy(_bin(F.xxhash64("word")).alias("bin")).count()
     order = {row["bin"]: place for place, row in enumerate(counts.orderBy("count", "bin").collect())}
     return F.split(F.lit(",".join(str(order.get(i, 0) << 48) for i in range(BINS))), ",").cast("array<long>")
@@ -64,12 +77,10 @@ def _matched(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Lines `a_line` whose whole set is similar enough to that of an earlier line `b_line`."""
     pairs = stored(pairs.select("a_line", "b_line").distinct(), "line-pairs")
     needed = (pairs.select(F.explode(F.array("a_line", "b_line")).alias("line")).distinct()
-              .groupBy(F.col("line.doc_id").alias("doc_id")).agg(F.collect_list("line.line_no").alias("numbers")))
-    bodies = lines.join(needed.hint("shuffle_hash"), "doc_id").select(
-        "doc_id", F.split("body", "\n").alias("texts"), "numbers").select(
-        "doc_id", F.explode("numbers").alias("line_no"), "texts")
-    sets = stored(bodies.select(F.struct("doc_id", "line_no").alias("line"),
-                                _words(F.get("texts", F.col("line_no"))).alias("words")), "line-sets")
+              .groupBy(_doc("line").alias("doc")).agg(F.collect_list("line").alias("lines")))
+    bodies = lines.join(needed.hint("shuffle_hash"), "doc").select(
+        F.split("body", "\n").alias("texts"), "lines").select(F.explode("lines").alias("line"), "texts")
+    sets = stored(bodies.select("line", _words(F.get("texts", _line_no("line"))).alias("words")), "line-sets")
     both = (pairs.join(sets.toDF("a_line", "a"), "a_line").join(sets.toDF("b_line", "b"), "b_line"))
     common = F.size(F.array_intersect("a", "b"))
     return both.where(common * 100 >= (F.size("a") + F.size("b") - common) * percent).select("a_line").distinct()
@@ -85,11 +96,15 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     the same text.  Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("body"))
-    known = rows.where("doc_id IS NOT NULL")
-    # Blank lines are told by their text: a filter on the words would work them out a second time.
-    lines = (known.select("doc_id", F.posexplode(F.split("body", "\n")).alias("line_no", "body"))
-             .where(F.col("body").rlike(r"\S"))
-             .select(F.struct("doc_id", "line_no").alias("line"), _words(F.col("body")).alias("words")))
+    least, most = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
+    least = least or 0
+    # One number for each line, in their order, is much cheaper to compare and shuffle than two.
+    number = "long" if (most or 0) - least < LINES else "decimal(38,0)"
+    known = rows.where("doc_id IS NOT NULL").select((F.col("doc_id").cast(number) - F.lit(least)).alias("doc"), "body")
+    lines = (known.select("doc", F.posexplode(F.split("body", "\n")).alias("line_no", "body"))
+             # Blank lines are told by their text: a filter on the words would work them out a second time.
+             .where(F.btrim("body", F.lit(" \t\v\f\r")) != "")
+             .select((F.col("doc") * F.lit(LINES) + F.col("line_no")).cast(number).alias("line"), _words(F.col("body")).alias("words")))
     rank = _rarity(known)
     # A word's place in the order and 48 bits of its hash in one number that is never null, so that
     # sorting is cheap.
@@ -100,25 +115,26 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     size = F.size("words")
     first = F.slice("ordered", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
     sets = stored(lines.withColumn("ordered", ordered).select(
-        "line", size.alias("size"), parity.alias("parity"), first.alias("first"), F.xxhash64("ordered").alias("print"),
-        F.xxhash64(F.lit(1), "ordered").alias("print2")), "line-prints")
-    alike = ["size", "parity", "first", "print", "print2"]
+        "line", size.alias("size"), parity.alias("parity"), first.alias("first"), F.xxhash64("ordered").alias("print")), "line-prints")
+    # The print has 64 bits; the parity map and the first words tell the few sets apart that share one.
+    alike = ["print", "parity", "size", "first"]
     classes = stored(sets.groupBy(*alike).agg(F.min("line").alias("line"), F.count("*").alias("copies")), "line-classes")
     entries = classes.select("line", "size", "parity", "copies", F.posexplode("first").alias("at", "word"))
-    met = entries.groupBy("word").agg(F.count("*").alias("n"), F.max(F.struct(
-        "copies", (-F.col("line.doc_id")).alias("early"), "line", "size", "parity", "at")).alias("most")).where("n > 1")
-    heads = _named(met.select("word", "most.*"), "b")
+    # Most words of this kind stand in one class only, and need not be looked at again.
+    several = stored(entries.groupBy("word").count().where("count > 1").select("word"), "shared-words")
+    shared = entries.join(several, "word")
+    heads = shared.groupBy("word").agg(F.max(F.struct("copies", (-F.col("line")).alias("early"), "line", "size", "parity", "at")).alias("most"))
     earlier = F.col("b_line") < F.col("a_line")
-    quick = _matched(known, _named(entries, "a").join(heads, "word").where(earlier & _room(percent)), percent)
-    left = stored(_named(entries, "a").join(quick, "a_line", "left_anti").join(met.select("word"), "word"), "open-lines")
-    slow = _matched(known, left.join(_named(entries, "b"), "word").where(earlier & _room(percent)), percent)
+    quick = _matched(known, _named(shared, "a").join(_named(heads.select("word", "most.*"), "b"), "word").where(earlier & _room(percent)), percent)
+    left = stored(_named(shared, "a").join(quick, "a_line", "left_anti"), "open-lines")
+    slow = _matched(known, left.join(_named(shared, "b"), "word").where(earlier & _room(percent)), percent)
     similar = quick.unionByName(slow).select(F.col("a_line").alias("head"))
     verdicts = classes.join(similar, classes["line"] == similar["head"], "left").where("copies > 1 OR head IS NOT NULL")
-    verdicts = verdicts.select("print", "print2", F.col("line").alias("head"), F.col("head").isNotNull().alias("all"))
-    removed = (sets.join(verdicts, ["print", "print2"]).where(F.col("all") | (F.col("line") > F.col("head")))
-               .groupBy(F.col("line.doc_id").alias("doc_id"))
-               .agg(F.array_sort(F.collect_set("line.line_no")).alias("removed")))
-    counts = rows.select("doc_id", F.size(F.split("body", "\n")).alias("n_lines"))
+    verdicts = verdicts.select(*alike, F.col("line").alias("head"), F.col("head").isNotNull().alias("all"))
+    removed = (sets.join(verdicts, alike).where(F.col("all") | (F.col("line") > F.col("head")))
+               .groupBy((_doc("line") + F.lit(least)).alias("doc_id")).agg(F.array_sort(F.collect_set(_line_no("line"))).alias("removed")))
+    breaks = F.octet_length("body") - F.octet_length(F.replace("body", F.lit("\n"), F.lit("")))
+    counts = rows.select("doc_id", (breaks + 1).alias("n_lines"))
     gone = F.coalesce("removed", F.array().cast("array<int>"))
     return counts.join(removed, "doc_id", "left").select(
         "doc_id", "n_lines", F.size(gone).alias("n_removed"), gone.alias("removed"))

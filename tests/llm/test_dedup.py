@@ -138,3 +138,29 @@ def test_empty_tables_and_rows_without_values(spark, find):
     assert find(nothing).count() == 3
     if find in (exact_dedup.exact_groups, near_dedup.near_duplicates):
         assert find(nothing).where(F.col("kept")).count() == 3
+
+
+@pytest.mark.parametrize("first_id", [-3, 1 << 40])
+def test_repeated_lines_equal_a_plain_search(spark, first_id):
+    random = np.random.default_rng(8)
+    pool = [" ".join(random.choice(list("abcdefghijklmnop"), size)) for size in random.integers(1, 14, 40)]
+    texts = []
+    for _ in range(60):
+        chosen = [pool[i].split() for i in random.integers(0, len(pool), 5)]
+        for words in chosen:
+            if random.random() < 0.4:
+                words[random.integers(len(words))] = "new"
+        texts.append("\n".join(["\t".join(words) if len(words) % 2 else "  ".join(words) for words in chosen] + [" \f", ""]))
+    ids = [first_id + i * (1 if i % 2 else 1 << 33) for i in range(len(texts))]
+    rows = [*zip(ids, texts, strict=True), (None, pool[0]), (7, None)]
+    found = {r.doc_id: (r.n_lines, r.removed) for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen = []
+    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
+        removed = []
+        for number, line in enumerate((text or "").split("\n")):
+            words = set(line.split())
+            if words and any(100 * len(words & other) >= 90 * len(words | other) for other in seen):
+                removed.append(number)
+            seen.append(words)
+        assert found[doc_id] == ((text or "").count("\n") + 1, removed)
+    assert found[None] == (1, []) and len(found) == len(rows)
