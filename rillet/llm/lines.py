@@ -30,10 +30,7 @@ def _words(line: Column) -> Column:
 
 
 def _parts(text: Column) -> Column:
-    """The words of a text without line breaks, and some empty strings; splitting at one character is quickest."""
-    for blank in "\t\v\f\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.split(text, " ")
+    return F.split(text, r"\s+")
 
 
 def _doc(line: str) -> Column:
@@ -54,7 +51,7 @@ def _rarity(texts: DataFrame) -> Column:
     Any fixed order keeps the join exact; this one puts the frequent words last.  The table has a fixed
     size, whatever the vocabulary.
     """
-    words = texts.select(F.explode(_parts(F.replace("body", F.lit("\n"), F.lit(" ")))).alias("word")).where("word <> ''")
+    words = texts.select(F.explode(_parts(F.col("body"))).alias("word")).where("word <> ''")
     counts = words.groupBy(_bin(F.xxhash64("word")).alias("bin")).count()
     order = {row["bin"]: place for place, row in enumerate(counts.orderBy("count", "bin").collect())}
     return F.split(F.lit(",".join(str(order.get(i, 0) << 48) for i in range(BINS))), ",").cast("array<long>")
@@ -120,14 +117,13 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     alike = ["print", "parity", "size", "first"]
     classes = stored(sets.groupBy(*alike).agg(F.min("line").alias("line"), F.count("*").alias("copies")), "line-classes")
     entries = classes.select("line", "size", "parity", "copies", F.posexplode("first").alias("at", "word"))
-    # Most words of this kind stand in one class only, and need not be looked at again.
-    several = stored(entries.groupBy("word").count().where("count > 1").select("word"), "shared-words")
-    shared = entries.join(several, "word")
-    heads = shared.groupBy("word").agg(F.max(F.struct("copies", (-F.col("line")).alias("early"), "line", "size", "parity", "at")).alias("most"))
+    met = entries.groupBy("word").agg(F.count("*").alias("n"), F.max(F.struct(
+        "copies", (-F.col("line")).alias("early"), "line", "size", "parity", "at")).alias("most")).where("n > 1")
+    heads = _named(met.select("word", "most.*"), "b")
     earlier = F.col("b_line") < F.col("a_line")
-    quick = _matched(known, _named(shared, "a").join(_named(heads.select("word", "most.*"), "b"), "word").where(earlier & _room(percent)), percent)
-    left = stored(_named(shared, "a").join(quick, "a_line", "left_anti"), "open-lines")
-    slow = _matched(known, left.join(_named(shared, "b"), "word").where(earlier & _room(percent)), percent)
+    quick = _matched(known, _named(entries, "a").join(heads, "word").where(earlier & _room(percent)), percent)
+    left = stored(_named(entries, "a").join(quick, "a_line", "left_anti").join(met.select("word"), "word"), "open-lines")
+    slow = _matched(known, left.join(_named(entries, "b"), "word").where(earlier & _room(percent)), percent)
     similar = quick.unionByName(slow).select(F.col("a_line").alias("head"))
     verdicts = classes.join(similar, classes["line"] == similar["head"], "left").where("copies > 1 OR head IS NOT NULL")
     verdicts = verdicts.select(*alike, F.col("line").alias("head"), F.col("head").isNotNull().alias("all"))
