@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,15 @@ def ascii_lower(text: Column) -> Column:
 def pieces(total: int, each: int) -> int:
     """How many groups of about `each` hold `total`; at least one."""
     return max(1, -(-total // each))
+
+
+def send(df: DataFrame, value: object) -> Broadcast:
+    """Broadcast an object together with its class, which workers may not be able to import; see `received`."""
+    return df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def received(sent: Broadcast):
+    """The object behind `send`; a worker opens it once and keeps it for its later tasks."""
+    if not hasattr(sent, "opened"):
+        sent.opened = cloudpickle.loads(sent.value)
+    return sent.opened

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.frames import received, send
+
 MARK = "▁"
 REMEMBERED = 1_000_000
 SEEN_AHEAD = 4
@@ -198,15 +200,16 @@ def encode_documents(docs: DataFrame, model_file: str, doc_id: str = "doc_id", t
     Null and empty texts have no tokens.  A text that holds the piece mark itself comes back with a
     blank in its place and is not restored.  Other columns are ignored.
     """
-    machine = docs.sparkSession.sparkContext.broadcast(compile_model(model_file))
+    sent = send(docs, compile_model(model_file))
 
     def encode(batches):
+        machine = received(sent)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 texts = [text or "" for text in part["body"].to_pylist()]
-                ids = [machine.value.encode(text) for text in texts]
-                restored = [machine.value.decode(i) == text for i, text in zip(ids, texts, strict=True)]
+                ids = [machine.encode(text) for text in texts]
+                restored = [machine.decode(i) == text for i, text in zip(ids, texts, strict=True)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"], "n_tokens": pa.array(list(map(len, ids)), pa.int32()),
                     "ids": pa.array(ids, pa.list_(pa.int32())), "restored": pa.array(restored)})

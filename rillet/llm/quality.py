@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from rillet.llm.frames import received, send
+
 KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".", ",", "!", "|",
          "#$%&*@^~+=", "\"'`()[]{}<>", "-_/\\:;?"]
 BLOCK = 512
@@ -119,13 +121,14 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 def _scored(rows: DataFrame, model: NeighbourVote) -> DataFrame:
     """Add `score` to rows whose column `body` holds the text as bytes."""
-    sent = rows.sparkSession.sparkContext.broadcast(model)
+    sent = send(rows, model)
 
     def score(batches):
+        vote = received(sent)
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(start, BLOCK)
-                scores = sent.value.score(describe(part["body"].to_pylist()))
+                scores = vote.score(describe(part["body"].to_pylist()))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, "score"])
 
     return rows.mapInArrow(score, StructType([*rows.schema, StructField("score", DoubleType())]))
