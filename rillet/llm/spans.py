@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PLACES = np.uint64((1 << 26) - 1)
+# Windows looked at together; with their width, their places fit into PLACES.
+PIECE = 1 << 25
 
 
 def slices(ids, texts, most_bytes: int):
@@ -27,11 +29,15 @@ def winnowed(values: np.ndarray, width: int) -> np.ndarray:
     """For each window of `width` values, the place of its least one, the last of equals.
 
     The choice depends on the window's own values only, so equal windows choose the same place wherever
-    they stand.  Running minima over blocks make the cost independent of the width.
+    they stand.  Running minima over blocks make the cost independent of the width.  Long texts are worked
+    through in overlapping pieces.
     """
     count = len(values) - width + 1
     if count <= 0:
         return np.zeros(0, np.int64)
+    if count > PIECE:
+        return np.concatenate([winnowed(values[start:start + PIECE + width - 1], width) + start
+                               for start in range(0, count, PIECE)])
     places = np.arange(len(values), dtype=np.uint64)
     packed = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     packed[:len(values)] = (values & ~PLACES) | (PLACES - places)

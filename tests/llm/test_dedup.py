@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, lines, near_dedup, passages, strings
+from rillet.llm import exact_dedup, lines, near_dedup, passages, spans, strings
 
 SCHEMA = "doc_id long, text string, kept string, start int, word string"
 
@@ -88,20 +88,32 @@ def without_passages(texts, window):
     return out
 
 
-def test_repeated_passages(spark, texts, monkeypatch):
+@pytest.mark.parametrize("piece", [64, spans.PIECE])
+def test_repeated_passages(spark, texts, monkeypatch, piece):
+    monkeypatch.setattr(spans, "PIECE", piece)
     monkeypatch.setattr(passages, "SLICE_BYTES", 1500)
     monkeypatch.setattr(passages, "TASK_WINDOWS", 200)
     rows = passages.drop_repeated_passages(documents(spark, texts).repartition(3)).collect()
     assert [(r.n_words, r.n_removed, bytes(r.kept)) for r in sorted(rows)] == without_passages(texts, 20)
 
 
+def test_anchors_are_the_same_in_pieces(monkeypatch):
+    values = np.random.default_rng(1).integers(0, 1 << 63, 5000, np.uint64)
+    values[1000:1400] = values[7]
+    whole = {width: spans.winnowed(values, width) for width in (1, 7, 300)}
+    monkeypatch.setattr(spans, "PIECE", 128)
+    assert all((spans.winnowed(values, width) == chosen).all() for width, chosen in whole.items())
+
+
 def test_a_repeated_row_does_not_remove_itself(spark):
     docs = documents(spark, [prose(1, 50)])
     rows = passages.drop_repeated_passages(docs.unionByName(docs)).collect()
     assert [r.n_removed for r in rows] == [0, 0]
 
 
-def test_repeated_strings(spark, texts, monkeypatch):
+@pytest.mark.parametrize("piece", [100, spans.PIECE])
+def test_repeated_strings(spark, texts, monkeypatch, piece):
+    monkeypatch.setattr(spans, "PIECE", piece)
     monkeypatch.setattr(strings, "BAG_ROWS", 20)
     rows = strings.drop_repeated_strings(documents(spark, texts).repartition(3), length=120).collect()
     bodies = [(t or "").encode() for t in texts]
@@ -114,8 +126,8 @@ def test_repeated_strings(spark, texts, monkeypatch):
         for i in range(len(body) - 119):
             if counts[body[i:i + 120]] > 1:
                 gone[i:i + 120] = b"\1" * 120
-        spans = sum(g and not before for g, before in zip(gone, b"\0" + gone, strict=False))
-        assert (r.n_bytes, r.n_removed, r.n_spans) == (len(body), sum(gone), spans)
+        cuts = sum(g and not before for g, before in zip(gone, b"\0" + gone, strict=False))
+        assert (r.n_bytes, r.n_removed, r.n_spans) == (len(body), sum(gone), cuts)
         assert bytes(r.kept) == bytes(b for b, g in zip(body, gone, strict=True) if not g)
 
 
