@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from rillet.llm.frames import stored, whole_text
 
 BINS = 1 << 14
+# So many line numbers, of eight bytes each, may be broadcast.
+SENT_LINES = 1_000_000
 # More lines than any text can hold.
 LINES = 1 << 31
 
@@ -73,9 +75,11 @@ def _named(classes: DataFrame, side: str) -> DataFrame:
 def _matched(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Lines `a_line` whose whole set is similar enough to that of an earlier line `b_line`."""
     pairs = stored(pairs.select("a_line", "b_line").distinct(), "line-pairs")
-    needed = (pairs.select(F.explode(F.array("a_line", "b_line")).alias("line")).distinct()
-              .groupBy(_doc("line").alias("doc")).agg(F.collect_list("line").alias("lines")))
-    bodies = lines.join(needed.hint("shuffle_hash"), "doc").select(
+    needed = stored(pairs.select(F.explode(F.array("a_line", "b_line")).alias("line")).distinct()
+                    .groupBy(_doc("line").alias("doc")).agg(F.collect_list("line").alias("lines")), "lines-needed")
+    # Few line numbers go to the texts; otherwise both are shuffled.
+    few = (needed.agg(F.sum(F.size("lines"))).first()[0] or 0) <= SENT_LINES
+    bodies = lines.join(F.broadcast(needed) if few else needed.hint("shuffle_hash"), "doc").select(
         F.split("body", "\n").alias("texts"), "lines").select(F.explode("lines").alias("line"), "texts")
     sets = stored(bodies.select("line", _words(F.get("texts", _line_no("line"))).alias("words")), "line-sets")
     both = (pairs.join(sets.toDF("a_line", "a"), "a_line").join(sets.toDF("b_line", "b"), "b_line"))

@@ -152,8 +152,9 @@ def test_empty_tables_and_rows_without_values(spark, find):
         assert find(nothing).where(F.col("kept")).count() == 3
 
 
-@pytest.mark.parametrize("first_id", [-3, 1 << 40])
-def test_repeated_lines_equal_a_plain_search(spark, first_id):
+@pytest.mark.parametrize(("first_id", "sent"), [(-3, 0), (1 << 40, lines.SENT_LINES)])
+def test_repeated_lines_equal_a_plain_search(spark, monkeypatch, first_id, sent):
+    monkeypatch.setattr(lines, "SENT_LINES", sent)
     random = np.random.default_rng(8)
     pool = [" ".join(random.choice(list("abcdefghijklmnop"), size)) for size in random.integers(1, 14, 40)]
     texts = []
