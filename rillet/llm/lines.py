@@ -117,7 +117,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     first = F.slice("ordered", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
     sets = stored(lines.withColumn("ordered", ordered).select(
         "line", size.alias("size"), parity.alias("parity"), first.alias("first"), F.xxhash64("ordered").alias("print")), "line-prints")
-    # The print has 64 bits; the parity map and the first words tell the few sets apart that share one.
+    # The print has 64 bits, and the parity map tells the few sets apart that might share one.
     alike = ["print", "parity", "size", "first"]
     classes = stored(sets.groupBy(*alike).agg(F.min("line").alias("line"), F.count("*").alias("copies")), "line-classes")
     entries = classes.select("line", "size", "parity", "copies", F.posexplode("first").alias("at", "word"))
@@ -126,12 +126,12 @@ def repeated_lines(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", t
     heads = _named(met.select("word", "most.*"), "b")
     earlier = F.col("b_line") < F.col("a_line")
     quick = _matched(known, _named(entries, "a").join(heads, "word").where(earlier & _room(percent)), percent)
-    left = stored(_named(entries, "a").join(quick, "a_line", "left_anti").join(met.select("word"), "word"), "open-lines")
+    left = _named(entries, "a").join(quick, "a_line", "left_anti").join(met.select("word"), "word")
     slow = _matched(known, left.join(_named(entries, "b"), "word").where(earlier & _room(percent)), percent)
     similar = quick.unionByName(slow).select(F.col("a_line").alias("head"))
     verdicts = classes.join(similar, classes["line"] == similar["head"], "left").where("copies > 1 OR head IS NOT NULL")
-    verdicts = verdicts.select(*alike, F.col("line").alias("head"), F.col("head").isNotNull().alias("all"))
-    removed = (sets.join(verdicts, alike).where(F.col("all") | (F.col("line") > F.col("head")))
+    verdicts = verdicts.select("print", "parity", F.col("line").alias("head"), F.col("head").isNotNull().alias("all"))
+    removed = (sets.select("line", "print", "parity").join(verdicts, ["print", "parity"]).where(F.col("all") | (F.col("line") > F.col("head")))
                .groupBy((_doc("line") + F.lit(least)).alias("doc_id")).agg(F.array_sort(F.collect_set(_line_no("line"))).alias("removed")))
     breaks = F.octet_length("body") - F.octet_length(F.replace("body", F.lit("\n"), F.lit("")))
     counts = rows.select("doc_id", (breaks + 1).alias("n_lines"))
