@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 OK = 200
 # Columns that identify one logged reply, except for rare replies that differ in other columns only.
 REPLY_KEY = ["playlist_id", "page_no", "fetched_at", "status"]
-# So many keys logged more than once are looked up by filters; more are joined.
+# So many keys logged more than once are looked up by filters; more are marked in a table of slots.
 LISTED_KEYS = 500
+# Slots that keys are hashed to: a broadcast table of them stays small, whatever the number of repeated keys.
+KEY_SLOTS = 1 << 21
 # Fields of a song as the producer sends it, in message order.
 SONG_FIELDS = ["id", "name", "artists", "album", "album_id", "duration_ms", "external_url", "artist_ids",
                "release_date", "track_number", "disc_number", "explicit", "popularity", "uri"]
@@ -46,6 +48,8 @@ def distinct_ok_replies(pages: DataFrame, fields: dict[str, str], extra: tuple =
     rows are read and compared whole.  Up to ``LISTED_KEYS`` such keys become
     filters, whose fetch times let the scan skip row groups and pages without
     any of them; a log without repeated keys is read once, cut to ``fields``.
+    More keys are told by the slot they are hashed to, so that only replies in a
+    repeated key's slot are shuffled; a single reply there is compared with no other.
     """
     good = pages.where((F.col("status") == OK) & F.col("items").isNotNull())
     repeated = (pages.where(F.col("status") == OK).groupBy(*REPLY_KEY).agg(F.count("*").alias("n"))
@@ -58,13 +62,18 @@ def distinct_ok_replies(pages: DataFrame, fields: dict[str, str], extra: tuple =
         times, keys = _key_filters(pages, listed)
         once, several = good.where(~keys), good.where(times & keys)
     else:
-        once, several = (good.join(repeated, REPLY_KEY, how) for how in ("left_anti", "left_semi"))
+        slots = F.broadcast(repeated.select(_key_slot().alias("slot")).distinct())
+        once, several = (good.join(slots, _key_slot() == F.col("slot"), how) for how in ("left_anti", "left_semi"))
     whole_row = F.sha2(F.to_json(F.struct(*pages.columns), {"ignoreNullFields": "false"}), 256)
     several = (several.select(*wanted, whole_row.alias("whole_row"))
                .dropDuplicates([*REPLY_KEY, "whole_row"]).drop("whole_row"))
     return once.select(*wanted).unionByName(several)
 
 
+def _key_slot() -> Column:
+    return F.pmod(F.xxhash64(*REPLY_KEY), F.lit(KEY_SLOTS))
+
+
 def _key_filters(pages: DataFrame, listed: list[Row]) -> tuple[Column, Column]:
     """Filters for replies with the fetch times, and with the whole keys, of the listed ones."""
     def literal(row, name):

@@ -58,6 +58,21 @@ def test_replies_count_once_unless_any_item_differs(spark, monkeypatch, listed):
     assert sorted(r.playlist_id for r in rows) == ["p", "p", "p", "q"]
 
 
+@pytest.fixture()
+def many_repeats(spark, monkeypatch):
+    """A log with more repeated replies than filters can list, and no table small enough to be sent around unasked."""
+    monkeypatch.setattr(pages, "LISTED_KEYS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["flatten_tracks"])
+def test_many_repeated_replies_leave_the_others_in_place(spark, sf001, many_repeats, name):
+    joins = [line for line in plan_of(job(name)(spark, sf001)).splitlines() if "Join" in line and "slot" in line]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_of(job("failed_page_report")(spark, sf001))
     assert "PushedFilters: [IsNotNull(status), Not(EqualTo(status,200))]" in plan or "Not(EqualTo(status,200))" in plan
