@@ -73,6 +73,11 @@ def test_many_repeated_replies_leave_the_others_in_place(spark, sf001, many_repe
     assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins)
 
 
+def test_songs_are_numbered_by_id_without_their_other_fields(spark, sf001):
+    plan = plan_of(job("number_song_batches")(spark, sf001))
+    assert "item_pos" in plan and "external_url" not in plan and "popularity" not in plan
+
+
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_of(job("failed_page_report")(spark, sf001))
     assert "PushedFilters: [IsNotNull(status), Not(EqualTo(status,200))]" in plan or "Not(EqualTo(status,200))" in plan
