@@ -67,7 +67,8 @@ def many_repeats(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["flatten_tracks", "artist_name_lists", "artist_song_counts", "explode_page_items"])
+@pytest.mark.parametrize("name", ["flatten_tracks", "artist_name_lists", "artist_song_counts", "explode_page_items",
+                                 "items_added_after_fetch"])
 def test_many_repeated_replies_leave_the_others_in_place(spark, sf001, many_repeats, name):
     joins = [line for line in plan_of(job(name)(spark, sf001)).splitlines() if "Join" in line and "slot" in line]
     assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins)
