@@ -70,7 +70,7 @@ def many_repeats(spark, monkeypatch):
 @pytest.mark.parametrize("name", ["flatten_tracks", "artist_name_lists", "artist_song_counts", "explode_page_items",
                                  "items_added_after_fetch", "available_tracks", "unlanded_songs", "approx_unlanded_songs",
                                  "approx_popularity_quantiles", "approx_new_song_count", "approx_distinct_tracks_per_playlist",
-                                 "top_playlisted_tracks", "approx_top_tracks", "playlist_scouting_report"])
+                                 "top_playlisted_tracks", "approx_top_tracks", "playlist_scouting_report", "market_decade_report"])
 def test_many_repeated_replies_leave_the_others_in_place(spark, sf001, many_repeats, name):
     joins = [line for line in plan_of(job(name)(spark, sf001)).splitlines() if "Join" in line and "slot" in line]
     assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins)
