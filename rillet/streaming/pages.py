@@ -26,6 +26,8 @@ from rillet.sources.topic import stream_path
 from rillet.streaming.common import read_batches, run_until_drained, write_batch
 from rillet.streaming.keyindex import bucket_of
 
+# Replies that one task writes, about.
+FILE_PAGES = 2000
 WALKED_SCHEMA = "playlist_id string, ended boolean, batch_id bigint"
 PAGE_COLUMNS = [f.name for f in PAGE_SCHEMA.fields]
 STORED_PAGE_SCHEMA = T.StructType(PAGE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType()),
@@ -49,33 +51,39 @@ class PageIngestBatch:
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         spark = pages.sparkSession
-        pages = pages.withColumn("bucket", bucket_of("playlist_id", self.buckets)).persist()
-        _write_bucketed(pages, self.pages_root, batch_id)
-        wanted = [r[0] for r in pages.select("bucket").distinct().collect()]
+        pages = pages.withColumn("bucket", bucket_of("playlist_id", self.buckets))
+        received = pages.groupBy("playlist_id", "bucket").count().persist()
+        wanted = {row["bucket"]: row["pages"] for row in received.groupBy("bucket").agg(F.sum("count").alias("pages")).collect()}
+        _write_bucketed(pages, self.pages_root, batch_id, wanted)
         stored = (spark.read.schema(STORED_PAGE_SCHEMA).parquet(self.pages_root)
-                  .where(F.col("bucket").isin(wanted) & (F.col("batch_id") <= batch_id)).select(*PAGE_COLUMNS))
-        touched = pages.select("playlist_id").distinct()
-        candidates = stored.join(touched, "playlist_id", "left_semi").checkpoint(eager=True)
-        walk = W.walk_pages(candidates)
+                  .where(F.col("bucket").isin(list(wanted)) & (F.col("batch_id") <= batch_id)).select(*PAGE_COLUMNS))
+        touched = received.select("playlist_id")
+        # The walk reads narrow columns; the items are only joined for the pages it reaches, never by playlist.
+        walk = W.walk_pages(stored.join(touched, "playlist_id", "left_semi"))
         done = walk.ends.where(F.col("ended").isin("complete", "failed")).select("playlist_id").checkpoint(eager=True)
         finished = W.Walk(pages=walk.pages.join(done, "playlist_id", "left_semi"),
                           ends=walk.ends.join(done, "playlist_id", "left_semi"))
-        batches = song_batches(candidates.join(done, "playlist_id", "left_semi"), self.objects, finished)
+        batches = song_batches(stored, self.objects, finished)
         out = batches.select("playlist_id", "batch_no", F.col("n_songs").cast("int"),
                              F.col("songs")[0]["id"].alias("first_id"))
         write_batch(out, self.out_root, batch_id)
         write_batch(touched.join(done.withColumn("ended", F.lit(True)), "playlist_id", "left")
                     .select("playlist_id", F.coalesce("ended", F.lit(False)).alias("ended")),
                     self.walked_root, batch_id)
-        pages.unpersist()
+        received.unpersist()
 
 
-def _write_bucketed(pages: DataFrame, root: str, batch_id: int) -> None:
+def _write_bucketed(pages: DataFrame, root: str, batch_id: int, counts: dict[int, int]) -> None:
     """Replace this micro-batch's replies under ``bucket=b/batch_id=n`` (an earlier attempt included).
 
-    Rebalancing splits the bucket of a very long playlist over several tasks.
+    ``counts`` holds the replies per bucket: one with many, as a very long playlist gives, is dealt to several tasks.
     """
-    (pages.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "bucket")
+    files = {bucket: -(-count // FILE_PAGES) for bucket, count in counts.items()}
+    if not files:
+        return
+    of_bucket = F.create_map(*[F.lit(value) for pair in files.items() for value in pair])[F.col("bucket")]
+    file = F.pmod(F.xxhash64("url", "fetched_at"), of_bucket)
+    (pages.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(sum(files.values()), "bucket", file)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch_id").parquet(root))
 

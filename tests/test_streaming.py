@@ -87,6 +87,15 @@ def test_page_ingest_waits_for_missing_pages(spark, scratch):
     assert out == {("q", 1): (1, "u"), ("p", 1): (10, "t0"), ("p", 2): (3, "t10")}
 
 
+def test_page_ingest_deals_a_long_playlist_to_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(P, "FILE_PAGES", 2)
+    folder = f"{scratch}/pages"
+    pages_df(spark, [page("p", i, next_page=i + 1 if i < 19 else None, tracks=[track(f"t{i}")]) for i in range(20)]).write.parquet(folder)
+    P.page_ingest_stream(spark, folder, landing.empty_store(spark), f"{scratch}/run")
+    assert len(spark.read.parquet(f"{scratch}/run/pages").inputFiles()) > 1
+    assert [(r.n_songs, r.first_id) for r in P.emitted_batches(spark, f"{scratch}/run").orderBy("batch_no").collect()] == [(10, "t0"), (10, "t10")]
+
+
 def test_page_ingest_replaces_a_short_result_when_a_failed_page_succeeds_later(spark, scratch):
     folder, store = f"{scratch}/pages", landing.empty_store(spark)
 
