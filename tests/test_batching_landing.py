@@ -28,6 +28,17 @@ def test_twenty_five_songs_make_three_batches_and_fan_out(spark):
     assert fanned.agg(F.sum("size")).first()[0] == 225
 
 
+def test_batches_packed_page_by_page_equal_those_packed_song_by_song(spark):
+    rows = [("p", step, i) for step, n in enumerate([3, 20, 9, 1, 17, 30]) for i in range(n)] + [("q", 4, i) for i in range(10)]
+    numbered = B.number_in_order(spark.createDataFrame(rows, "playlist_id string, step int, item_pos int")).cache()
+    payload = F.struct("step", "item_pos")
+    pages = numbered.groupBy("playlist_id", "step").agg(F.min("seq").alias("first"), F.sort_array(F.collect_list(payload)).alias("songs"))
+    parts = pages.select("playlist_id", F.explode(B.page_parts(F.col("songs"), F.col("first"))).alias("part")).select("playlist_id", "part.*")
+    found, expected = ({(r.playlist_id, r.batch_no): (r["size"], r.songs) for r in batches.collect()}
+                       for batches in (B.join_parts(parts), B.chunk_batches(numbered, payload)))
+    assert found == expected and len(found) == 9
+
+
 def test_landing_outcomes_per_message(spark):
     msgs = messages_df(spark, [(0, 0, [song("a"), song("b")]), (0, 1, [song("b"), song("c")]), (0, 2, [])])
     recs = R.with_keys(R.unbatch(msgs))
