@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators import walk as W
-from rillet.sources import landing, objects, pages
+from rillet.session import write_once
+from rillet.sources import landing, objects, pages, topic
 
 
 def fake_api(chains):
@@ -101,3 +102,10 @@ def test_a_failed_write_leaves_no_objects(spark, scratch):
 def test_missing_store_lists_nothing(spark, scratch):
     assert landing.list_object_keys(spark, scratch + "/absent").count() == 0
     assert landing.read_store_table(spark, scratch + "/absent").count() == 0
+
+
+def test_intermediate_results_and_messages_are_written_compactly(spark, scratch):
+    kept = write_once(spark.range(3), "compact")
+    topic.write_messages(kept.select("id", F.encode(F.lit("[]"), "UTF-8").alias("value")), scratch, order=["id"])
+    files = kept.inputFiles() + topic.read_topic(spark, scratch).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

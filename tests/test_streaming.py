@@ -4,6 +4,7 @@ import pytest
 from builders import messages_df, objects_df, pages_df, page, song, track
 
 from rillet.sources import landing
+from rillet.sources.song_table import path_exists
 from rillet.streaming import landing as L
 from rillet.streaming import pages as P
 from rillet.streaming import queries as Q
@@ -52,6 +53,21 @@ def test_crash_between_write_and_commit_lands_every_key_once(spark, scratch):
     assert landed_keys(spark, root) == ["k0", "k1", "k2", "shared"]
 
 
+def test_songs_are_indexed_after_everything_read_from_them(spark, scratch):
+    write_topic_file(spark, f"{scratch}/topic", [(0, 0, [song("a"), song("b")])])
+    store = objects_df(spark, [("landing/songs/old.json", song("old"))])
+    handler = L.LandingBatch(store, f"{scratch}/store", f"{scratch}/rejected", f"{scratch}/stats")
+    add, held = handler.index.add, []
+
+    def adding(landed, batch_id):
+        held.append((path_exists(spark, f"{scratch}/stats/batch_id={batch_id}"), landed.storageLevel.useMemory))
+        add(landed, batch_id)
+
+    handler.index.add = adding
+    handler(L.topic.read_topic(spark, f"{scratch}/topic"), 0)
+    assert held == [(True, True)]
+
+
 def test_empty_and_duplicate_only_topics_terminate(spark, scratch):
     store = objects_df(spark, [("landing/songs/a.json", song("a"))])
     write_topic_file(spark, f"{scratch}/empty", [(0, 0, [])])
