@@ -14,6 +14,8 @@ import operator
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from rillet.session import write_once
+
 OK = 200
 # Columns that identify one logged reply, except for rare replies that differ in other columns only.
 REPLY_KEY = ["playlist_id", "page_no", "fetched_at", "status"]
@@ -50,10 +52,11 @@ def distinct_ok_replies(pages: DataFrame, fields: dict[str, str], extra: tuple =
     any of them; a log without repeated keys is read once, cut to ``fields``.
     More keys are told by the slot they are hashed to, so that only replies in a
     repeated key's slot are shuffled; a single reply there is compared with no other.
+    The keys are counted once, however they are then told.
     """
     good = pages.where((F.col("status") == OK) & F.col("items").isNotNull())
-    repeated = (pages.where(F.col("status") == OK).groupBy(*REPLY_KEY).agg(F.count("*").alias("n"))
-                .where("n > 1").select(*REPLY_KEY))
+    repeated = write_once(pages.where(F.col("status") == OK).groupBy(*REPLY_KEY).agg(F.count("*").alias("n"))
+                          .where("n > 1").select(*REPLY_KEY), "repeated-replies")
     wanted = [*REPLY_KEY, *extra, item_arrays(fields).alias("items")]
     listed = repeated.limit(LISTED_KEYS + 1).collect()
     if not listed:

@@ -24,12 +24,12 @@ def test_no_cartesian_or_python_rows(spark, sf001):
         assert "BatchEvalPython" not in plan, name
 
 
-def scan_schemas(df):
+def scan_schemas(df, table=""):
     leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
     out = []
     for i in range(leaves.size()):
         node = leaves.apply(i)
-        if node.nodeName().startswith("Scan parquet"):
+        if node.nodeName().startswith("Scan parquet") and table in node.relation().location().rootPaths().mkString():
             out.append(node.requiredSchema().simpleString())
     return out
 
@@ -76,6 +76,18 @@ def test_many_repeated_replies_leave_the_others_in_place(spark, sf001, many_repe
     assert len(joins) >= 2 and all("BroadcastHashJoin" in line for line in joins)
 
 
+# Each reads the page log for its items only: repeated replies have been counted by then.
+COUNTED_ONCE = [
+    "artist_name_lists",
+]
+
+
+@pytest.mark.parametrize("name", COUNTED_ONCE)
+def test_many_repeated_replies_are_counted_once(spark, sf001, many_repeats, name):
+    reads = scan_schemas(job(name)(spark, sf001), "playlist_pages")
+    assert reads and all("items:array" in columns for columns in reads)
+
+
 def test_songs_are_numbered_by_id_without_their_other_fields(spark, sf001):
     plan = plan_of(job("number_song_batches")(spark, sf001))
     assert "item_pos" in plan and "external_url" not in plan and "popularity" not in plan
