@@ -79,6 +79,7 @@ def test_many_repeated_replies_leave_the_others_in_place(spark, sf001, many_repe
 # Each reads the page log for its items only: repeated replies have been counted by then.
 COUNTED_ONCE = [
     "artist_name_lists",
+    "explode_page_items",
 ]
 
 
