@@ -80,6 +80,7 @@ def test_many_repeated_replies_leave_the_others_in_place(spark, sf001, many_repe
 COUNTED_ONCE = [
     "artist_name_lists",
     "explode_page_items",
+    "items_added_after_fetch",
 ]
 
 
