@@ -81,6 +81,7 @@ COUNTED_ONCE = [
     "artist_name_lists",
     "explode_page_items",
     "items_added_after_fetch",
+    "available_tracks",
 ]
 
 
