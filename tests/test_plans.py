@@ -82,6 +82,7 @@ COUNTED_ONCE = [
     "explode_page_items",
     "items_added_after_fetch",
     "available_tracks",
+    "unlanded_songs",
 ]
 
 
