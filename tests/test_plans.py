@@ -83,6 +83,7 @@ COUNTED_ONCE = [
     "items_added_after_fetch",
     "available_tracks",
     "unlanded_songs",
+    "approx_unlanded_songs",
 ]
 
 
