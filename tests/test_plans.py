@@ -84,6 +84,7 @@ COUNTED_ONCE = [
     "available_tracks",
     "unlanded_songs",
     "approx_unlanded_songs",
+    "approx_popularity_quantiles",
 ]
 
 
