@@ -85,6 +85,7 @@ COUNTED_ONCE = [
     "unlanded_songs",
     "approx_unlanded_songs",
     "approx_popularity_quantiles",
+    "approx_new_song_count",
 ]
 
 
