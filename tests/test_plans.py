@@ -86,6 +86,7 @@ COUNTED_ONCE = [
     "approx_unlanded_songs",
     "approx_popularity_quantiles",
     "approx_new_song_count",
+    "approx_distinct_tracks_per_playlist",
 ]
 
 
