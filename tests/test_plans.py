@@ -87,6 +87,7 @@ COUNTED_ONCE = [
     "approx_popularity_quantiles",
     "approx_new_song_count",
     "approx_distinct_tracks_per_playlist",
+    "top_playlisted_tracks",
 ]
 
 
