@@ -88,6 +88,7 @@ COUNTED_ONCE = [
     "approx_new_song_count",
     "approx_distinct_tracks_per_playlist",
     "top_playlisted_tracks",
+    "approx_top_tracks",
 ]
 
 
