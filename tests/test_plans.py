@@ -89,6 +89,7 @@ COUNTED_ONCE = [
     "approx_distinct_tracks_per_playlist",
     "top_playlisted_tracks",
     "approx_top_tracks",
+    "artist_song_counts",
 ]
 
 
