@@ -90,6 +90,7 @@ COUNTED_ONCE = [
     "top_playlisted_tracks",
     "approx_top_tracks",
     "artist_song_counts",
+    "playlist_scouting_report",
 ]
 
 
