@@ -91,6 +91,7 @@ COUNTED_ONCE = [
     "approx_top_tracks",
     "artist_song_counts",
     "playlist_scouting_report",
+    "market_decade_report",
 ]
 
 
