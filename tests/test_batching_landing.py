@@ -1,11 +1,12 @@
 """Batching, fan-out and first-arrival landing on hand-built rows."""
 
-from builders import messages_df, objects_df, song
+from builders import messages_df, objects_df, page, pages_df, song, track
 from pyspark.sql import functions as F
 
 from rillet.operators import batching as B
 from rillet.operators import records as R
-from rillet.plans.produce import encode_batches
+from rillet.operators.walk import walk_pages
+from rillet.plans.produce import encode_batches, numbered_new_songs, walked_ids
 
 
 def test_numbering_matches_row_order_with_tiny_blocks(spark):
@@ -17,6 +18,25 @@ def test_numbering_matches_row_order_with_tiny_blocks(spark):
         assert [got[k] for k in ordered] == list(range(1, len(ordered) + 1))
 
 
+def test_rows_holding_several_songs_are_numbered_by_their_first(spark):
+    rows = [("p", 0, 0, 3), ("p", 0, 5, 2), ("p", 1, 0, 1), ("p", 4, 0, 7), ("p", 9, 0, 1), ("q", 3, 0, 4), (None, 0, 0, 1)]
+    df = spark.createDataFrame(rows, "playlist_id string, step int, item_pos int, n long")
+    numbered = B.number_in_order(df, block_pages=2, held="n")
+    assert {(r.playlist_id, r.step, r.item_pos): r.seq for r in numbered.collect()} == {
+        ("p", 0, 0): 1, ("p", 0, 5): 4, ("p", 1, 0): 6, ("p", 4, 0): 7, ("p", 9, 0): 14, ("q", 3, 0): 1}
+
+
+def test_new_songs_are_numbered_alike_by_page_and_one_by_one(spark):
+    log = [page("p", 0, next_page=1, tracks=[track("a"), None, track("old"), track("a"), track("")]), page("p", 1, next_page=2, tracks=[track("old")]),
+           page("p", 2, next_page=3, tracks=[]), page("p", 3, tracks=[track("b"), track("c")]), page("q", 0, tracks=[track("a")])]
+    pages = pages_df(spark, [*log, log[0]])
+    songs, store = walked_ids(pages, walk_pages(pages)), objects_df(spark, [("landing/songs/old.json", song("old"))])
+    by_page = numbered_new_songs(songs, store, by_page=True).collect()
+    assert {(r.playlist_id, r.step): (r.seq, r.places) for r in by_page} == {("p", 0): (1, [0, 3]), ("p", 3): (3, [0, 1]), ("q", 0): (1, [0])}
+    one_by_one = {(r.playlist_id, r.step, r.item_pos): r.seq for r in numbered_new_songs(songs, store).collect()}
+    assert one_by_one == {(r.playlist_id, r.step, place): r.seq + i for r in by_page for i, place in enumerate(r.places)}
+
+
 def test_twenty_five_songs_make_three_batches_and_fan_out(spark):
     df = spark.createDataFrame([("p", 0, i, f"s{i}") for i in range(25)], "playlist_id string, step int, item_pos int, id string")
     numbered = B.number_in_order(df)
