@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions import to_json_bytes, to_json_text
+from rillet.functions import to_json_bytes, utf8_text
 from rillet.operators import batching, walk
 from rillet.operators.pages import (FLAT_SONG_PATHS, distinct_ok_replies, explode_items, filter_available,
                                     flat_song_columns, is_available, song_struct)
@@ -239,7 +239,7 @@ def fanout_batch_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class ProduceResult:
-    """Batches sent, and per playlist the songs walked and batches those would fill."""
+    """Batches sent, with their songs encoded as ``value``, and per playlist the songs walked and batches those would fill."""
 
     batches: DataFrame
     report: DataFrame
@@ -251,13 +251,11 @@ def produce(spark: SparkSession, pages: DataFrame, objects: DataFrame, topic_pat
 
     With ``fanout`` every batch is sent once per song it holds, as the legacy
     producer did; landing yields the same rows either way.  The batches are
-    computed once, then published and returned.
+    computed and encoded once, then published and returned.
     """
     done = walk.walk_pages(pages)
-    batches = write_once(song_batches(pages, objects, done), "batches")
-    messages = encode_batches(batches)
-    if fanout:
-        messages = batching.fan_out(messages, "n_songs")
+    batches = write_once(encode_batches(song_batches(pages, objects, done)).drop("songs"), "batches")
+    messages = batching.fan_out(batches, "n_songs") if fanout else batches
     topic.write_messages(messages.select("playlist_id", "batch_no", "value"), topic_path,
                          partitions=partitions, order=["playlist_id", "batch_no"], key="playlist_id",
                          start_offsets=start_offsets)
@@ -272,9 +270,7 @@ def produce_song_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Produce the logged pages into a fresh topic; one row per batch with its songs as JSON text."""
     result = produce(spark, tables.read_pages(spark, base_dir), tables.read_landed_objects(spark, base_dir),
                      scratch_path(spark, "topic"))
-    return result.batches.select("playlist_id", "batch_no", F.col("n_songs").cast("int"),
-                                 to_json_text("songs").alias("songs"))
-
+    return result.batches.select("playlist_id", "batch_no", F.col("n_songs").cast("int"), utf8_text("value").alias("songs"))
 
 
 # ---------------------------------------------------------------- catalogue reports

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rillet.operators import batching as B
 from rillet.operators import records as R
 from rillet.operators.walk import walk_pages
-from rillet.plans.produce import encode_batches, numbered_new_songs, walked_ids
+from rillet.plans.produce import encode_batches, numbered_new_songs, produce, song_batches, walked_ids
+from rillet.sources.topic import read_topic
 
 
 def test_numbering_matches_row_order_with_tiny_blocks(spark):
@@ -48,6 +49,16 @@ def test_twenty_five_songs_make_three_batches_and_fan_out(spark):
     assert fanned.agg(F.sum("size")).first()[0] == 225
 
 
+def test_produced_batches_hold_the_messages_as_sent(spark, scratch):
+    log = [page("p", 0, next_page=1, tracks=[track(f"t{i}") for i in range(9)]), page("p", 1, tracks=[track("é", artists=None), None, track("x", popularity=None)])]
+    pages, store = pages_df(spark, log), objects_df(spark, [("landing/songs/t1.json", song("t1"))])
+    result = produce(spark, pages, store, f"{scratch}/topic", fanout=True)
+    sent = {(r.playlist_id, r.batch_no): (r.n_songs, bytes(r.value)) for r in result.batches.collect()}
+    expected = {(r.playlist_id, r.batch_no): (r.n_songs, bytes(r.value)) for r in encode_batches(song_batches(pages, store)).collect()}
+    assert sent == expected and len(sent) == 1
+    assert [bytes(r.value) for r in read_topic(spark, f"{scratch}/topic").collect()] == [value for n, value in sent.values() for _ in range(n)]
+
+
 def test_batches_packed_page_by_page_equal_those_packed_song_by_song(spark):
     rows = [("p", step, i) for step, n in enumerate([3, 20, 9, 1, 17, 30]) for i in range(n)] + [("q", 4, i) for i in range(10)]
     numbered = B.number_in_order(spark.createDataFrame(rows, "playlist_id string, step int, item_pos int")).cache()
