Deal pairs of tracks to tasks by their number

Symptom: songs_playlisted_together spilled 633 MB to disk on 98,844 page replies (0.44 GB before they were cut to track ids).
Evidence: Spark cut tasks by the size of the track lists they read, but a list gives pairs with the square of its length; one task held up to 14 million pairs, and all those of a long playlist that is not set aside.
Fix: Playlists, and long ones in slices, are dealt out by the pairs they form, about a million a task, and pairs are counted after they are dealt out.
Effect: at 1 GB of input CPU 747 -> 638 s, shuffle 3.15 -> 3.58 GB, spill 1.68 -> 0.00 GB, read 1.33 -> 1.62 GB, longest task 34 -> 4 s, peak JVM execution memory of a task 1258 -> 170 MB; at 6 GB of input CPU 4031 -> 3066 s, shuffle 27.98 -> 31.20 GB, spill 11.43 -> 0.00 GB, read 9.03 -> 9.06 GB, longest task 84 -> 6 s, peak JVM execution memory of a task 2416 -> 474 MB; with hot keys, at 1 GB of input CPU 772 -> 597 s, shuffle 3.14 -> 3.58 GB, spill 1.68 -> 0.00 GB, read 1.33 -> 1.62 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 1258 -> 170 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from rillet.sources import tables
 
 # Playlists with more frequent tracks than this never have all their pairs formed, as far as that can be avoided.
 LONG_PLAYLIST = 2000
+# Pairs of tracks that one task forms, and that one task counts, about.
+TASK_PAIRS = 1_000_000
 
 
 def playlist_scouting_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,6 +88,24 @@ def monthly_artist_chart(spark: SparkSession, base_dir: str, places: int = 50) -
 
 # ---------------------------------------------------------------- songs in company
 
+def formed_pairs(held: DataFrame, lengths: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """``a, b`` for every two tracks of each playlist, dealt out by pair, from ``held`` and the playlists' ``lengths``.
+
+    Short lists of tracks give many pairs, so tasks are cut by the pairs they will hold instead of by the size of what
+    they read.  The pairs of a long playlist are formed in several slices, each with a share of the tracks as ``a``.
+    """
+    pairs = F.col("length") * F.col("length") / 2
+    tasks = math.ceil((lengths.agg(F.sum(pairs)).first()[0] or 0) / task_pairs) or 1
+    slices = lengths.where(pairs > task_pairs).select("playlist_id", F.ceil(pairs / task_pairs).alias("slices"))
+    sliced = held.join(slices, "playlist_id", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+    firsts = sliced.select("playlist_id", F.pmod(F.xxhash64("track"), "slices").alias("slice"), F.col("track").alias("a"))
+    seconds = sliced.select("playlist_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
+                            F.col("track").alias("b"))
+    key = ["playlist_id", "slice"]
+    return (firsts.repartition(tasks, *key).join(seconds.repartition(tasks, *key), key)
+            .where("a < b").select("a", "b").repartition(tasks, "a", "b"))
+
+
 def frequent_pairs(held: DataFrame, least: int, long_playlist: int = LONG_PLAYLIST) -> DataFrame:
     """``a, b, together`` for tracks that at least ``least`` playlists hold both, from distinct ``(playlist_id, track)``.
 
@@ -91,12 +113,11 @@ def frequent_pairs(held: DataFrame, least: int, long_playlist: int = LONG_PLAYLI
     playlists are set aside: a frequent pair must also meet in another one.  Only for pairs that do, the
     playlists set aside are counted, from a list of at most that many for each track.
     """
-    lengths = held.groupBy("playlist_id").count().where(F.col("count") > long_playlist)
-    aside = [row["playlist_id"] for row in lengths.orderBy(F.desc("count"), "playlist_id").limit(max(0, least - 1)).collect()]
+    lengths = write_once(held.groupBy("playlist_id").agg(F.count("*").alias("length")), "playlist-lengths")
+    longest = lengths.where(F.col("length") > long_playlist).orderBy(F.desc("length"), "playlist_id")
+    aside = [row["playlist_id"] for row in longest.limit(max(0, least - 1)).collect()]
     is_aside = F.col("playlist_id").isin(aside)
-    others = held.where(~is_aside)
-    pairs = (others.select("playlist_id", F.col("track").alias("a")).join(others.select("playlist_id", F.col("track").alias("b")), "playlist_id")
-             .where("a < b").groupBy("a", "b").agg(F.count("*").alias("together"))
+    pairs = (formed_pairs(held.where(~is_aside), lengths.where(~is_aside)).groupBy("a", "b").agg(F.count("*").alias("together"))
              .where(F.col("together") >= least - len(aside)))
     if not aside:
         return pairs

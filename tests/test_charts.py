@@ -6,6 +6,7 @@ import random
 
 import pytest
 from builders import T0, page, pages_df, track
+from pyspark.sql import functions as F
 
 from rillet.operators.asof import latest_at
 from rillet.plans import charts
@@ -78,3 +79,15 @@ def test_frequent_pairs_equal_a_plain_count(spark, long_playlist):
         found = charts.frequent_pairs(held, least, long_playlist).collect()
         assert len(found) == len({(r.a, r.b) for r in found})
         assert {(r.a, r.b): r.together for r in found} == {pair: n for pair, n in plain.items() if n >= least}
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number(spark):
+    lists = {"long": range(60), "short": [3, 1, 2], "single": [7], None: [1, 2]}
+    held = spark.createDataFrame([(name, t) for name, tracks in lists.items() for t in tracks], "playlist_id string, track long")
+    lengths = held.groupBy("playlist_id").agg(F.count("*").alias("length"))
+    pairs = charts.formed_pairs(held, lengths, task_pairs=100)
+    expected = [*itertools.combinations(range(60), 2), *itertools.combinations([1, 2, 3], 2)]
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted(expected)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 10 and max(per_task) < 300
+    assert charts.formed_pairs(held.limit(0), lengths.limit(0)).count() == 0
